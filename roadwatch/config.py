@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +31,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for a staged intermediate."""
     return checkpoint_dir(spark).rstrip("/") + "/" + name
+
+
+def materialize(df):
+    """Writes ``df`` as Parquet under the checkpoint folder and returns a
+    frame reading it back, cutting the lineage with one computation (an RDD
+    checkpoint would compute its input twice).  Used for small
+    intermediates, such as distinct authority-hours and de-duplicated
+    reports, that several branches of one plan read, so the raw inputs are
+    parsed once."""
+    spark = df.sparkSession
+    path = scratch_path(spark, f"materialized/{uuid.uuid4().hex}")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -10,11 +10,13 @@ from roadwatch.functions.keys import (
     ts_to_epoch_seconds,
 )
 from roadwatch.functions.parsing import (
+    count_day,
     count_timestamp_seconds,
     log_tokens,
     weather_date,
     weather_label,
     weather_time_parts,
+    clock_value,
 )
 
 __all__ = [
@@ -24,9 +26,11 @@ __all__ = [
     "java_string_hash",
     "observation_key",
     "ts_to_epoch_seconds",
+    "count_day",
     "count_timestamp_seconds",
     "log_tokens",
     "weather_date",
     "weather_label",
     "weather_time_parts",
+    "clock_value",
 ]

@@ -18,11 +18,21 @@ def java_string_hash(label: Column | str) -> Column:
     """Java's ``String.hashCode`` of a string column, as ``int``.
 
     h starts at 0 and becomes ``31 * h + c`` for every UTF-16 code unit c,
-    wrapping as a signed 32-bit integer.  The UTF-16 units come from
-    ``encode(.., 'UTF-16BE')``; each is four hex digits.  The running value
-    is kept modulo 2^32 and shifted to the signed range at the end.
+    wrapping as a signed 32-bit integer.  The value is the JVM's own: the
+    built-in ``reflect`` calls ``java.util.Objects.hashCode`` on the string,
+    one cheap call per row inside the executor.
     """
     col = F.col(label) if isinstance(label, str) else label
+    return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), col).cast("int")
+
+
+def java_string_hash_portable(label: Column | str) -> Column:
+    """The same hash from Spark expressions alone: the UTF-16 code units come
+    from ``encode(.., 'UTF-16BE')`` (four hex digits each) and a fold keeps
+    the running value modulo 2^32.  Much slower than
+    :func:`java_string_hash` (the fold runs per character, uncompiled); kept
+    for engines that disable ``reflect``."""
+    col = F.col(label) if isinstance(label, str) else label
     hx = F.hex(F.encode(col, "UTF-16BE"))
     n_units = (F.length(hx) / 4).cast("int")
     unsigned = F.aggregate(

@@ -17,25 +17,17 @@ LABEL_FIRST_TOKEN = 15
 MIN_TOKENS = 16
 
 
-def count_timestamp_seconds(count_date: Column, hour: Column) -> Column:
-    """Epoch seconds of a count: the first 10 characters of ``count_date`` as
-    a real ``yyyy-MM-dd`` date plus ``hour`` hours.  Null when the date is
-    missing or impossible (31 February is never rolled over) or the hour is
-    not 0-23."""
+def count_day(count_date: Column) -> Column:
+    """The first 10 characters of ``count_date`` as a real ``yyyy-MM-dd``
+    date, else null (31 February is never rolled over)."""
     head = F.substring(count_date, 1, 10)
-    day = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
-    ok_hour = hour.between(0, 23)
-    return F.when(ok_hour, F.unix_date(day).cast("long") * 86400 + hour.cast("long") * 3600)
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
-def count_day_valid(count_date: Column) -> Column:
-    """True when the first 10 characters of ``count_date`` are a real date."""
-    head = F.substring(count_date, 1, 10)
-    return F.coalesce(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-        & F.try_to_date(head, "yyyy-MM-dd").isNotNull(),
-        F.lit(False),
-    )
+def count_timestamp_seconds(day: Column, hour: Column) -> Column:
+    """Epoch seconds of a count: ``day`` plus ``hour`` hours, null when the
+    day is null or the hour is not 0-23."""
+    return F.when(hour.between(0, 23), F.unix_date(day).cast("long") * 86400 + hour.cast("long") * 3600)
 
 
 def log_tokens(value: Column) -> Column:
@@ -58,26 +50,22 @@ def weather_time_parts(tokens: Column) -> tuple[Column, Column, Column]:
 
     The token is split on ``:`` with trailing empty parts dropped.  With two
     or more parts, part 0 is the hour and part 1 the minute, further parts
-    ignored; with fewer the time is midnight.  Returns ``(has_clock, hour,
-    minute)``: ``has_clock`` tells whether the token carried an hour and a
-    minute, and ``hour``/``minute`` are null when those are not numbers in
-    range, so the line is invalid exactly when ``has_clock`` is true and
-    either is null.
+    ignored; with fewer the time is midnight.  Returns ``(has_clock, hh,
+    mm)``: ``has_clock`` tells whether the token carried an hour and a
+    minute, and ``hh``/``mm`` are those parts as text (null without a
+    clock).  :func:`clock_value` turns a part into a number in range.
     """
     tok = F.coalesce(F.get(tokens, TIME_TOKEN), F.lit(""))
-    parts = F.split(F.regexp_replace(tok, ":+$", ""), ":", -1)
-    has_clock = F.size(parts) >= 2
-    hh = F.get(parts, 0)
-    mm = F.get(parts, 1)
-    hour = F.when(hh.rlike(r"^[0-9]{1,9}$"), hh.cast("int"))
-    minute = F.when(mm.rlike(r"^[0-9]{1,9}$"), mm.cast("int"))
-    hour = F.when(hour.between(0, 23), hour)
-    minute = F.when(minute.between(0, 59), minute)
-    return (
-        has_clock,
-        F.when(has_clock, hour).otherwise(F.lit(0)),
-        F.when(has_clock, minute).otherwise(F.lit(0)),
-    )
+    stripped = F.regexp_replace(tok, ":+$", "")
+    has_clock = F.instr(stripped, ":") > 0
+    hh = F.substring_index(stripped, ":", 1)
+    mm = F.substring_index(F.substring_index(stripped, ":", 2), ":", -1)
+    return has_clock, F.when(has_clock, hh), F.when(has_clock, mm)
+
+
+def clock_value(part: Column, high: int) -> Column:
+    """A clock part as ``int`` when it is a number from 0 to ``high``."""
+    return F.when(part.rlike(r"^[0-9]{1,9}$") & (part.cast("long") <= high), part.cast("int"))
 
 
 def weather_label(tokens: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.keys import epoch_seconds_to_ts
-from roadwatch.functions.parsing import count_day_valid, count_timestamp_seconds
+from roadwatch.functions.parsing import count_day, count_timestamp_seconds
 from roadwatch.schemas import MEASURES, VEHICLE_TYPES
 
 
@@ -19,28 +19,37 @@ def prepare_count_rows(raw: DataFrame) -> DataFrame:
     time and all seven measures are present.  ``reason`` is the first
     failing check (authority, date, hour, measure) for invalid rows.
     Other input columns pass through.
+
+    The day is parsed in its own projection, and ``valid`` refers to it
+    only once, so a filter on ``valid`` that the optimizer pushes towards
+    the scan parses each date once.
     """
-    cols = set(raw.columns)
-    misspelt = F.col("local_authoirty_ons_code") if "local_authoirty_ons_code" in cols else F.lit(None)
-    correct = F.col("local_authority_ons_code") if "local_authority_ons_code" in cols else F.lit(None)
+    cols = raw.columns
+    present = set(cols)
+    misspelt = F.col("local_authoirty_ons_code") if "local_authoirty_ons_code" in present else F.lit(None)
+    correct = F.col("local_authority_ons_code") if "local_authority_ons_code" in present else F.lit(None)
     authority = F.coalesce(misspelt.cast("string"), correct.cast("string"))
-    t = count_timestamp_seconds(F.col("count_date"), F.col("hour"))
+    dated = raw.select(*cols, authority.alias("authority"), count_day(F.col("count_date")).alias("_day"))
     measures_ok = F.lit(True)
     for m in MEASURES:
         measures_ok = measures_ok & F.col(m).isNotNull()
+    hour_ok = F.coalesce(F.col("hour").between(0, 23), F.lit(False))
+    valid = F.col("authority").isNotNull() & F.col("_day").isNotNull() & hour_ok & measures_ok
     reason = (
-        F.when(authority.isNull(), F.lit("authority"))
-        .when(~count_day_valid(F.col("count_date")), F.lit("date"))
-        .when(F.col("hour").isNull() | ~F.col("hour").between(0, 23), F.lit("hour"))
+        F.when(F.col("authority").isNull(), F.lit("authority"))
+        .when(F.col("_day").isNull(), F.lit("date"))
+        .when(~hour_ok, F.lit("hour"))
         .when(~measures_ok, F.lit("measure"))
     )
-    return raw.select(
-        "*",
-        authority.alias("authority"),
+    t = count_timestamp_seconds(F.col("_day"), F.col("hour"))
+    return dated.select(
+        *cols,
+        "authority",
         t.alias("t"),
         epoch_seconds_to_ts(t).alias("count_ts"),
         reason.alias("reason"),
-    ).withColumn("valid", F.col("reason").isNull())
+        valid.alias("valid"),
+    )
 
 
 def valid_count_rows(raw: DataFrame) -> DataFrame:
@@ -65,6 +74,51 @@ def count_slots(valid: DataFrame) -> DataFrame:
     return valid.select("authority", "t").distinct()
 
 
+def slot_values(valid: DataFrame) -> DataFrame:
+    """Per counted authority-hour ``(authority, t)``, the sorted distinct
+    values of each of the seven measures (one array column per measure).
+
+    This is the fact grain folded by slot: the facts of a slot are exactly
+    its (vehicle type, value) pairs.  One aggregation keyed by the slot,
+    with map-side partial sets, replaces a distinct over seven times as many
+    unpivoted rows; a slot's sets are bounded by the number of distinct
+    values, however many sites or repeats feed it.
+    """
+    return valid.groupBy("authority", "t").agg(
+        *[F.array_sort(F.collect_set(m)).alias(m) for m in MEASURES]
+    )
+
+
+def explode_slot_values(values: DataFrame, ids: list[str]) -> DataFrame:
+    """One row ``(*ids, vehicle_type_id, count)`` per distinct value of each
+    measure of each slot row."""
+    def tagged(tid: int):
+        # transform() passes the element index to two-argument functions, so
+        # the type id is bound here rather than as a default argument.
+        return lambda x: F.struct(F.lit(tid).alias("vehicle_type_id"), x.alias("count"))
+
+    pairs = F.flatten(F.array(*[F.transform(F.col(name), tagged(tid)) for tid, name in VEHICLE_TYPES]))
+    return values.select(*ids, F.inline(pairs))
+
+
+def slot_type_sums(values: DataFrame, ids: list[str]) -> DataFrame:
+    """One row ``(*ids, vehicle_type_id, count, n_facts)`` per slot row and
+    vehicle type: the sum of the type's distinct values and how many there
+    are (types without values are left out).  Sums over facts can start
+    from these rows instead of the facts themselves."""
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(tid).alias("vehicle_type_id"),
+                F.aggregate(F.col(name), F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long")).alias("count"),
+                F.size(F.col(name)).cast("long").alias("n_facts"),
+            )
+            for tid, name in VEHICLE_TYPES
+        ]
+    )
+    return values.select(*ids, F.inline(rows)).where(F.col("n_facts") > 0)
+
+
 def fact_candidates(valid: DataFrame) -> DataFrame:
     """Distinct ``(authority, t, vehicle_type_id, count)`` with ``n_rows``,
     the number of unpivoted rows behind each: the fact grain.  Equal values

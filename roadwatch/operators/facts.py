@@ -2,43 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.keys import date_key
-from roadwatch.operators.counts import count_slots, fact_candidates
+from roadwatch.operators.counts import explode_slot_values, slot_type_sums, slot_values
 from roadwatch.operators.temporal import NEAREST_LIMIT_SECONDS, match_nearest
 from roadwatch.schemas import FACT_COLUMNS
 
 
-def fact_rows(candidates: DataFrame, matches: DataFrame) -> DataFrame:
-    """Joins fact candidates ``(authority, t, vehicle_type_id, count)`` to
-    slot matches ``(authority, t, report)`` and shapes the facts columns."""
-    day = F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))
-    joined = candidates.join(matches.select("authority", "t", "report"), ["authority", "t"])
-    return joined.select(
+def _date_id(t: Column) -> Column:
+    return date_key(F.date_from_unix_date(F.floor(t / 86400).cast("int")))
+
+
+def _hour(t: Column) -> Column:
+    return F.floor(F.pmod(t, F.lit(86400)) / 3600).cast("int")
+
+
+def matched_values(values: DataFrame, matches: DataFrame) -> DataFrame:
+    """Slot value sets ``(authority, t, <measures>)`` joined to the slot
+    matches ``(authority, t, report)``, keeping ``weather_id``.  Both sides
+    have one row per slot and neither has a size bound, so this is a
+    shuffled hash join, never a broadcast."""
+    matched = matches.select("authority", "t", F.col("report.weather_id").alias("weather_id"))
+    return values.join(matched.hint("shuffle_hash"), ["authority", "t"])
+
+
+def fact_rows(joined: DataFrame) -> DataFrame:
+    """Facts from matched slot values: one row per distinct value of each
+    vehicle type of each matched slot."""
+    long = explode_slot_values(joined, ["authority", "t", "weather_id"])
+    return long.select(
         F.col("authority").alias("local_authority_ons_code"),
-        F.col("report.weather_id").alias("weather_id"),
-        date_key(day).alias("date_id"),
-        F.floor(F.pmod(F.col("t"), F.lit(86400)) / 3600).cast("int").alias("hour"),
+        F.col("weather_id").cast("int").alias("weather_id"),
+        _date_id(F.col("t")).alias("date_id"),
+        _hour(F.col("t")).alias("hour"),
         F.col("vehicle_type_id").cast("int").alias("vehicle_type_id"),
         F.col("count").cast("int").alias("count"),
     ).select(*FACT_COLUMNS)
 
 
+def fact_sums(joined: DataFrame) -> DataFrame:
+    """The facts summed per slot and vehicle type: the fact columns with
+    ``count`` the sum of the facts' counts (``bigint``) and ``n_facts``
+    their number.  Any sum or count of facts over coarser keys equals the
+    same over these rows, with a seventh of the rows per slot at most."""
+    sums = slot_type_sums(joined, ["authority", "t", "weather_id"])
+    return sums.select(
+        F.col("authority").alias("local_authority_ons_code"),
+        F.col("weather_id").cast("int").alias("weather_id"),
+        _date_id(F.col("t")).alias("date_id"),
+        _hour(F.col("t")).alias("hour"),
+        F.col("vehicle_type_id").cast("int").alias("vehicle_type_id"),
+        "count",
+        "n_facts",
+    )
+
+
 def build_facts(
     valid_counts: DataFrame,
     reports: DataFrame,
     max_gap_seconds: int | None = NEAREST_LIMIT_SECONDS,
+    values: DataFrame | None = None,
+    summed: bool = False,
 ) -> DataFrame:
     """Facts from valid count rows and de-duplicated reports.
 
-    The temporal match runs on distinct authority-hours, before the
-    sevenfold unpivot; the candidates are de-duplicated with map-side
-    partial aggregation and then meet the matches in one equi-join on
-    ``(authority, t)``.
+    The counts are folded to one row per slot (:func:`slot_values`); the
+    slots are matched to reports; the matched slots are exploded into facts
+    (or, with ``summed``, into per-type sums, :func:`fact_sums`).  ``values``
+    may be given pre-computed, for instance materialised, since the match
+    reads the slots in several branches.
     """
-    candidates = fact_candidates(valid_counts)
-    slots = count_slots(valid_counts)
-    matches = match_nearest(slots, reports, max_gap_seconds=max_gap_seconds)
-    return fact_rows(candidates, matches)
+    if values is None:
+        values = slot_values(valid_counts)
+    matches = match_nearest(values.select("authority", "t"), reports, max_gap_seconds=max_gap_seconds)
+    joined = matched_values(values, matches)
+    return fact_sums(joined) if summed else fact_rows(joined)
+

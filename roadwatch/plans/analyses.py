@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.keys import date_key
 from roadwatch.operators import star as A
-from roadwatch.operators.counts import count_slots, fact_candidates, prepare_count_rows, unpivot_measures
-from roadwatch.operators.facts import fact_rows
+from roadwatch.operators.counts import prepare_count_rows, unpivot_measures
+from roadwatch.operators.facts import fact_sums, matched_values
 from roadwatch.operators.temporal import match_closest, match_nearest
 from roadwatch.plans import common
 from roadwatch.sources.tables import read_source
@@ -96,7 +96,7 @@ def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataF
     kept when its authority-hour has a report within 48 hours."""
     raw = read_source(spark, data_dir, "traffic_counts").distinct()
     valid = prepare_count_rows(raw).where(F.col("valid"))
-    slots = match_nearest(count_slots(valid), common.reports(spark, data_dir)).select("authority", "t")
+    slots = match_nearest(common.slots(spark, data_dir), common.reports(spark, data_dir)).select("authority", "t")
     rows = valid.join(slots, ["authority", "t"], "left_semi")
     long = unpivot_measures(rows, ["authority", "t"])
     day = F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))
@@ -104,7 +104,7 @@ def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataF
         F.col("authority").alias("local_authority_ons_code"),
         date_key(day).alias("date_id"),
         "vehicle_type_id",
-        "count",
+        F.col("count").cast("long").alias("count"),
     )
     s = common.star(spark, data_dir, fact_frame=pseudo_facts)
     return A.traffic_by_region_year_type(s)
@@ -112,9 +112,9 @@ def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataF
 
 def hourly_profile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average motor traffic per counted hour under each weather, by hour."""
-    f = common.facts(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
+    f = common.fact_sums(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
     agg = f.groupBy("weather_id", "hour").agg(
-        F.count(F.lit(1)).alias("n_facts"), F.avg("count").alias("mean_count")
+        F.sum("n_facts").alias("n_facts"), (F.sum("count") / F.sum("n_facts")).alias("mean_count")
     )
     w = common.weathers(spark, data_dir).select(F.col("id").alias("weather_id"), "weather")
     return agg.join(w, "weather_id").select("weather", "hour", "n_facts", "mean_count")
@@ -137,11 +137,15 @@ def year_over_year_region_change(spark: SparkSession, data_dir: str) -> DataFram
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor traffic by ISO day of week and hour."""
-    f = common.facts(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
-    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    f = common.fact_sums(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
+    day = F.make_date(
+        (F.col("date_id") / 10000).cast("int"),
+        (F.col("date_id") / 100 % 100).cast("int"),
+        (F.col("date_id") % 100).cast("int"),
+    )
     weekday = ((F.dayofweek(day) + 5) % 7 + 1).cast("int")
     return f.groupBy(weekday.alias("weekday"), "hour").agg(
-        F.count(F.lit(1)).alias("n_facts"), F.sum("count").cast("long").alias("total_count")
+        F.sum("n_facts").cast("long").alias("n_facts"), F.sum("count").cast("long").alias("total_count")
     )
 
 
@@ -149,7 +153,7 @@ def peak_hour_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authority's busiest hour of day for motor traffic (ties to the
     earliest hour).  The per-hour sums are at most 24 rows per authority, so
     the pick is a max over structs rather than a window."""
-    f = common.facts(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
+    f = common.fact_sums(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
     per_hour = f.groupBy("local_authority_ons_code", "hour").agg(F.sum("count").cast("long").alias("total"))
     best = F.max(F.struct(F.col("total"), (-F.col("hour")).alias("neg_hour")))
     return per_hour.groupBy("local_authority_ons_code").agg(
@@ -165,13 +169,13 @@ def peak_hour_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_share_closest_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather shares keeping every candidate: the closest report within
     five days (ties to the earlier), else the unknown weather."""
-    valid = common.valid_counts(spark, data_dir)
-    matches = match_closest(count_slots(valid), common.reports(spark, data_dir)).select(
+    values = common.values(spark, data_dir)
+    matches = match_closest(values.select("authority", "t"), common.reports(spark, data_dir)).select(
         "authority",
         "t",
         F.struct(
             F.coalesce(F.col("report.weather_id"), F.lit(UNKNOWN_WEATHER_ID)).alias("weather_id")
         ).alias("report"),
     )
-    f = fact_rows(fact_candidates(valid), matches)
+    f = fact_sums(matched_values(values, matches))
     return A.weather_share(common.star(spark, data_dir, fact_frame=f))

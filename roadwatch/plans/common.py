@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators.counts import prepare_count_rows
+from roadwatch.config import materialize
+from roadwatch.operators.counts import prepare_count_rows, slot_values
 from roadwatch.operators.dimensions import (
     authority_dimension,
     date_dimension,
@@ -13,7 +14,7 @@ from roadwatch.operators.dimensions import (
     weather_dimension,
 )
 from roadwatch.operators.facts import build_facts
-from roadwatch.operators.reports import dedupe_reports, log_labels, valid_reports
+from roadwatch.operators.reports import dedupe_reports, parse_log_lines
 from roadwatch.operators.star import Star
 from roadwatch.operators.temporal import NEAREST_LIMIT_SECONDS
 from roadwatch.schemas import CALENDAR_YEARS
@@ -33,18 +34,60 @@ def weather_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "weather_log")
 
 
+def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line parsed (authority, time, label, reason), materialised
+    once: reports, quarantine and labels all read it, and filtering the
+    unmaterialised parse would let the optimizer re-evaluate the parsing
+    expressions inside the pushed-down filter."""
+    return materialize(parse_log_lines(weather_log(spark, data_dir)))
+
+
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(line_no, authority, t, weather)`` of every valid log line."""
+    return (
+        parsed_log(spark, data_dir)
+        .where(F.col("reason").isNull())
+        .select("line_no", "authority", "t", "weather")
+    )
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicated weather reports."""
-    return dedupe_reports(valid_reports(weather_log(spark, data_dir)))
+    """De-duplicated weather reports, materialised: the as-of match reads
+    them in several branches."""
+    return materialize(dedupe_reports(valid_lines(spark, data_dir)))
+
+
+def values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counted authority-hour, the distinct values of each measure,
+    materialised: the match reads the slots in several branches and the
+    facts join reads the values, so the counts are scanned once."""
+    return materialize(slot_values(valid_counts(spark, data_dir)))
+
+
+def slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct counted authority-hours ``(authority, t)``."""
+    return values(spark, data_dir).select("authority", "t")
 
 
 def facts(spark: SparkSession, data_dir: str, max_gap_seconds: int | None = NEAREST_LIMIT_SECONDS) -> DataFrame:
     """The facts of the fact load, computed without writing them."""
-    return build_facts(valid_counts(spark, data_dir), reports(spark, data_dir), max_gap_seconds)
+    return build_facts(None, reports(spark, data_dir), max_gap_seconds, values=values(spark, data_dir))
+
+
+def fact_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts summed per slot and vehicle type (``count`` and
+    ``n_facts``), the input of every analysis that only sums or counts
+    facts."""
+    return build_facts(None, reports(spark, data_dir), values=values(spark, data_dir), summed=True)
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(line_no, weather)`` of every line with at least 16 tokens."""
+    return parsed_log(spark, data_dir).where(F.col("weather").isNotNull()).select("line_no", "weather")
 
 
 def weathers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_dimension(log_labels(weather_log(spark, data_dir)))
+    return weather_dimension(labels(spark, data_dir))
 
 
 def authorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +101,10 @@ def dates(spark: SparkSession) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str, fact_frame: DataFrame | None = None) -> Star:
-    """The star schema over ``data_dir``, with the given facts if any."""
+    """The star schema over ``data_dir``; its facts are the per-slot sums
+    unless a fact frame is given."""
     return Star(
-        facts=fact_frame if fact_frame is not None else facts(spark, data_dir),
+        facts=fact_frame if fact_frame is not None else fact_sums(spark, data_dir),
         authorities=authorities(spark, data_dir),
         dates=dates(spark),
         vehicle_types=vehicle_type_dimension(spark),

@@ -12,7 +12,7 @@ from roadwatch.functions.keys import epoch_seconds_to_ts
 from roadwatch.operators.counts import count_slots, prepare_count_rows
 from roadwatch.operators.facts import build_facts
 from roadwatch.operators.merge import revised_facts
-from roadwatch.operators.reports import dedupe_reports, valid_reports
+from roadwatch.operators.reports import dedupe_reports
 from roadwatch.operators.temporal import match_nearest
 from roadwatch.plans import common
 from roadwatch.plans.loads import load_weathers_dim
@@ -36,8 +36,9 @@ def facts_incremental_merge(
     wh = Warehouse(spark)
     cut = _cutoff_column(cutoff)
     counts = prepare_count_rows(read_source(spark, data_dir, "traffic_counts")).where(F.col("valid"))
-    lines = valid_reports(read_source(spark, data_dir, "weather_log").where(F.col("received_at") <= cut))
-    late_lines = valid_reports(read_source(spark, data_dir, "weather_log").where(F.col("received_at") > cut))
+    parsed = common.parsed_log(spark, data_dir).where(F.col("reason").isNull())
+    lines = parsed.where(F.col("received_at") <= cut).select("line_no", "authority", "t", "weather")
+    late_lines = parsed.where(F.col("received_at") > cut).select("line_no", "authority", "t", "weather")
 
     load_weathers_dim(spark, data_dir)
     early = counts.where(F.col("received_at") <= cut)
@@ -64,9 +65,9 @@ def late_report_restatement(
     cut = _cutoff_column(cutoff)
     counts = common.valid_counts(spark, data_dir).where(F.col("received_at") <= cut)
     slots = count_slots(counts)
-    log = common.weather_log(spark, data_dir)
-    early = dedupe_reports(valid_reports(log.where(F.col("received_at") <= cut)))
-    final = dedupe_reports(valid_reports(log))
+    parsed = common.parsed_log(spark, data_dir).where(F.col("reason").isNull())
+    early = dedupe_reports(parsed.where(F.col("received_at") <= cut).select("line_no", "authority", "t", "weather"))
+    final = common.reports(spark, data_dir)
     e = match_nearest(slots, early).select("authority", "t", F.col("report.weather_id").alias("early_weather_id"))
     f = match_nearest(slots, final).select("authority", "t", F.col("report.weather_id").alias("final_weather_id"))
     out = slots.join(e, ["authority", "t"], "left").join(f, ["authority", "t"], "left")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.keys import date_hour_key, epoch_seconds_to_ts, observation_key
 from roadwatch.operators.counts import fact_candidates, unpivot_measures
-from roadwatch.operators.reports import log_labels, parse_log_lines
 from roadwatch.plans import common
 from roadwatch.schemas import MEASURES
 
@@ -38,7 +37,7 @@ def quarantine_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per valid log line: authority, time and label."""
     return (
-        parse_log_lines(common.weather_log(spark, data_dir))
+        common.parsed_log(spark, data_dir)
         .where(F.col("reason").isNull())
         .select("line_no", "authority", epoch_seconds_to_ts("t").alias("report_ts"), "weather")
     )
@@ -47,7 +46,7 @@ def parse_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines that give no report, with the first failing check."""
     return (
-        parse_log_lines(common.weather_log(spark, data_dir))
+        common.parsed_log(spark, data_dir)
         .where(F.col("reason").isNotNull())
         .select("line_no", "value", "reason")
     )
@@ -100,7 +99,7 @@ def count_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that differ only in case or white space from another label."""
-    labels = log_labels(common.weather_log(spark, data_dir))
+    labels = common.labels(spark, data_dir)
     per_label = labels.groupBy("weather").agg(F.count(F.lit(1)).alias("n_lines"))
     folded = F.trim(F.regexp_replace(F.lower(F.col("weather")), r"(?U)\s+", " "))
     per_label = per_label.withColumn("folded", folded)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.keys import epoch_seconds_to_ts
-from roadwatch.operators.counts import count_slots
-from roadwatch.operators.reports import valid_reports
 from roadwatch.operators.temporal import (
     classify_nearest,
     match_closest,
@@ -20,7 +18,7 @@ from roadwatch.schemas import UNKNOWN_WEATHER_ID
 
 
 def _slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_slots(common.valid_counts(spark, data_dir))
+    return common.slots(spark, data_dir)
 
 
 def _report_columns(df: DataFrame) -> list:
@@ -53,7 +51,7 @@ def match_counts_interval_unbounded(spark: SparkSession, data_dir: str) -> DataF
 
 def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literal rule: neighbours are the adjacent valid log lines."""
-    lines = valid_reports(common.weather_log(spark, data_dir))
+    lines = common.valid_lines(spark, data_dir)
     m = match_file_order(_slots(spark, data_dir), lines)
     return m.select(
         "authority",

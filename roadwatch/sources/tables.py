@@ -10,10 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("traffic_counts", "weather_log", "authority_list", "region_list")
+LARGE_TABLES = ("traffic_counts", "weather_log")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that yields fewer partitions than the
+    cluster's default parallelism, so the row-wise parsing after it uses
+    every core.  A scan of many files already has more splits than cores,
+    and then nothing changes."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads raw table ``name`` from ``data_dir``."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LARGE_TABLES else df
