@@ -397,8 +397,8 @@ FROM (SELECT *, CAST(two_wheeled_motor_vehicles AS BIGINT) + cars_and_taxis + bu
 WHERE all_motor_vehicles <> p"""
 
 DUPLICATE_COUNT_DELIVERIES_SQL = """
-SELECT count_point_id, shard, count_date, hour, direction_of_travel, received_at, count(*) AS copies
-FROM traffic_counts GROUP BY ALL HAVING count(*) >= 2"""
+SELECT count_point_id, shard, count_date, hour, direction_of_travel, received_at, copies
+FROM (SELECT *, count(*) AS copies FROM traffic_counts GROUP BY ALL HAVING count(*) >= 2)"""
 
 LATE_COUNT_ROWS_SQL = _with(COUNTS_CTE) + f"""
 SELECT CAST(count_point_id AS BIGINT) AS count_point_id, authority, {_ts('t')} AS count_ts, received_at,
