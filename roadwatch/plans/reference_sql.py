@@ -420,3 +420,156 @@ LEFT JOIN (SELECT local_authority_ons_code AS authority, list_sort(list(DISTINCT
            FROM authority_list GROUP BY 1) l USING (authority)
 WHERE NOT EXISTS (SELECT 1 FROM authority_list a WHERE a.local_authority_ons_code = v.authority AND a.shard = v.shard)
 GROUP BY v.authority, v.shard, l.shards"""
+
+
+def _match_cte(slots: str, dedup: str, p: str) -> str:
+    """The nearest-match CTEs over other slot and report relations, with
+    every CTE name prefixed by ``p``."""
+    return (
+        MATCH_CTE.replace("FROM slots s", f"FROM {slots} s")
+        .replace("JOIN dedup d", f"JOIN {dedup} d")
+        .replace("pv AS", f"{p}pv AS").replace("nx AS", f"{p}nx AS").replace("br AS", f"{p}br AS")
+        .replace("FROM pv JOIN nx", f"FROM {p}pv JOIN {p}nx")
+        .replace("pv.*, nx.nt, nx.nl, nx.nw", f"{p}pv.*, {p}nx.nt, {p}nx.nl, {p}nx.nw")
+        .replace("FROM br\n", f"FROM {p}br\n")
+        .replace("nearest_all AS", f"{p}nearest_all AS").replace("nearest AS", f"{p}nearest AS")
+        .replace("FROM nearest_all", f"FROM {p}nearest_all")
+    )
+
+
+WEATHER_VALIDITY_INTERVALS_SQL = _with(LINES_CTE) + f"""
+SELECT authority, {_ts('t')} AS report_ts, {_java_hash('weather')} AS weather_id,
+  make_timestamp(CAST(floor((lag(t) OVER w * 1000 + t * 1000) / 2) AS BIGINT) * 1000) AS valid_from,
+  make_timestamp(CAST(floor((t * 1000 + lead(t) OVER w * 1000) / 2) AS BIGINT) * 1000) AS valid_to
+FROM dedup WINDOW w AS (PARTITION BY authority ORDER BY t)"""
+
+WEATHER_EPISODES_SQL = _with(LINES_CTE, """
+e0 AS (SELECT *, lag(weather) OVER (PARTITION BY authority ORDER BY t) AS pw FROM dedup),
+e1 AS (SELECT *, sum(CASE WHEN pw IS NULL OR pw <> weather THEN 1 ELSE 0 END)
+         OVER (PARTITION BY authority ORDER BY t ROWS UNBOUNDED PRECEDING) AS ep FROM e0)
+""") + f"""
+SELECT authority, {_ts('min(t)')} AS episode_start, {_ts('max(t)')} AS episode_end,
+  any_value(weather) AS weather, count(*) AS n_reports
+FROM e1 GROUP BY authority, ep"""
+
+WEATHER_LABEL_VARIANTS_SQL = _with(LINES_CTE, """
+lv AS (
+  SELECT weather, trim(regexp_replace(lower(weather), '\\s+', ' ', 'g')) AS folded, count(*) AS n_lines
+  FROM parsed WHERE weather IS NOT NULL GROUP BY weather
+)
+""") + """
+SELECT * FROM (SELECT weather, folded, n_lines, count(*) OVER (PARTITION BY folded) AS n_variants FROM lv)
+WHERE n_variants >= 2"""
+
+DECADE_HOUR_PIVOT_SQL = ALL + """
+, a1 AS (
+  SELECT CAST(floor(d.year / 10) * 10 AS BIGINT) AS decade, f.hour, CAST(sum(f.count) AS BIGINT) AS total_count
+  FROM facts f JOIN auth a USING (local_authority_ons_code) JOIN dates d ON f.date_id = d.id GROUP BY ALL
+)
+SELECT decade, """ + ", ".join(
+    f"max(total_count) FILTER (WHERE hour = {h}) AS h{h:02d}" for h in range(7, 19)
+) + " FROM a1 GROUP BY decade"
+
+WEATHER_TYPE_SHARE_PIVOT_SQL = _with(COUNTS_CTE, LINES_CTE, MATCH_CTE, FACTS_CTE, DIMS_CTE, _WDIM) + (
+    "SELECT weather, "
+    + ", ".join(f"max(share) FILTER (WHERE type_name = '{m}') AS {m}" for m in _MEASURES)
+    + f" FROM ({_SHARE}) GROUP BY weather"
+)
+
+REGION_YEAR_TYPE_PIVOT_SQL = ALL + (
+    "SELECT a.region_name, d.year, "
+    + ", ".join(
+        f"CAST(sum(f.count) FILTER (WHERE f.vehicle_type_id = {i + 1}) AS BIGINT) AS {m}"
+        for i, m in enumerate(_MEASURES)
+    )
+    + " FROM facts f JOIN auth a USING (local_authority_ons_code) JOIN dates d ON f.date_id = d.id"
+    + " GROUP BY a.region_name, d.year"
+)
+
+FACTS_PREVIEW_SQL = ALL + """
+SELECT * FROM facts ORDER BY local_authority_ons_code COLLATE "C", weather_id, date_id, hour, vehicle_type_id, count
+LIMIT 15"""
+
+LOAD_FACTS_UNBOUNDED_APPEND_SQL = ALL.replace(
+    "nearest AS (SELECT * FROM nearest_all WHERE rt IS NOT NULL AND abs(t - rt) < 172800)",
+    "nearest AS (SELECT * FROM nearest_all WHERE rt IS NOT NULL)",
+) + "SELECT * FROM facts"
+
+LOAD_DATES_DIM_SQL = _with(DIMS_CTE) + "SELECT * FROM dates"
+
+LOAD_VEHICLE_TYPES_DIM_SQL = _with(DIMS_CTE) + "SELECT CAST(type_id AS INTEGER) AS type_id, type_name FROM vtypes"
+
+TRUE_TOTALS_BY_REGION_YEAR_TYPE_SQL = _with(
+    COUNTS_CTE.replace("FROM traffic_counts", "FROM (SELECT DISTINCT * FROM traffic_counts)"),
+    LINES_CTE, MATCH_CTE, DIMS_CTE,
+    f"longc AS ({_UNPIVOT})",
+) + """
+SELECT a.region_name, d.year, v.type_name, CAST(sum(l.count) AS BIGINT) AS total_count
+FROM longc l SEMI JOIN nearest n USING (authority, t)
+JOIN auth a ON l.authority = a.local_authority_ons_code
+JOIN dates d ON d.id = CAST(strftime(make_timestamp(l.t * 1000000), '%Y%m%d') AS INTEGER)
+JOIN vtypes v ON l.vehicle_type_id = v.type_id
+GROUP BY ALL"""
+
+TRAFFIC_ROLLUP_REGION_AUTHORITY_SQL = ALL + """
+SELECT CAST(CASE grouping(region_name, local_authority_ons_code) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+  region_name, local_authority_ons_code, CAST(sum(count) AS BIGINT) AS total_count
+FROM facts f JOIN auth a USING (local_authority_ons_code)
+GROUP BY ROLLUP (region_name, local_authority_ons_code)"""
+
+YEAR_OVER_YEAR_REGION_CHANGE_SQL = ALL + """
+, y AS (
+  SELECT a.region_name, d.year, CAST(sum(f.count) AS BIGINT) AS total_count
+  FROM facts f JOIN auth a USING (local_authority_ons_code) JOIN dates d ON f.date_id = d.id
+  WHERE f.vehicle_type_id BETWEEN 1 AND 6 GROUP BY ALL
+)
+SELECT c.region_name, c.year, c.total_count, p.total_count AS prev_total,
+  CASE WHEN p.total_count <> 0 THEN (c.total_count - p.total_count) / p.total_count END AS change
+FROM y c LEFT JOIN y p ON c.region_name = p.region_name AND p.year = c.year - 1"""
+
+WEATHER_SHARE_CLOSEST_BY_VEHICLE_TYPE_SQL = _with(
+    COUNTS_CTE, LINES_CTE, MATCH_CTE, DIMS_CTE, _WDIM, f"longc AS ({_UNPIVOT})", """
+cand AS (SELECT DISTINCT authority, t, vehicle_type_id, count FROM longc),
+cl AS (
+  SELECT authority, t,
+    CASE WHEN pt IS NOT NULL AND (nt IS NULL OR t - pt <= nt - t) THEN pt ELSE nt END AS rt,
+    CASE WHEN pt IS NOT NULL AND (nt IS NULL OR t - pt <= nt - t) THEN pw ELSE nw END AS rw
+  FROM br
+)""", f"""
+facts AS (
+  SELECT c.authority AS local_authority_ons_code,
+    CASE WHEN abs(c.t - cl.rt) <= 432000 THEN {_java_hash('cl.rw')} ELSE -1 END AS weather_id,
+    c.vehicle_type_id, c.count
+  FROM cand c JOIN cl USING (authority, t)
+)""") + _SHARE
+
+_CUT = "TIMESTAMPTZ '2012-01-01 00:00:00+00'"
+
+LATE_REPORT_RESTATEMENT_SQL = _with(
+    COUNTS_CTE, LINES_CTE, MATCH_CTE,
+    f"eslots AS (SELECT DISTINCT authority, t FROM valid WHERE received_at <= {_CUT})",
+    f"""edup AS (
+  SELECT authority, t, min(line_no) AS line_no, arg_min(weather, line_no) AS weather
+  FROM parsed WHERE reason IS NULL AND received_at <= {_CUT} GROUP BY authority, t
+)""",
+    _match_cte("eslots", "edup", "e_"),
+    _match_cte("eslots", "dedup", "f_"),
+) + f"""
+SELECT s.authority, {_ts('s.t')} AS count_ts,
+  {_java_hash('e.rw')} AS early_weather_id, {_java_hash('f.rw')} AS final_weather_id
+FROM eslots s LEFT JOIN e_nearest e USING (authority, t) LEFT JOIN f_nearest f USING (authority, t)
+WHERE {_java_hash('e.rw')} IS DISTINCT FROM {_java_hash('f.rw')}"""
+
+VALIDATE_RAW_INPUTS_SQL = _with(COUNTS_CTE, LINES_CTE) + f"""
+SELECT 'traffic_counts' AS source, reason, count(*) AS n_rows FROM counts WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'weather_log', reason, count(*) FROM parsed WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'authority_list', reason, count(*) FROM ({ORPHAN_AUTHORITIES_SQL}) GROUP BY reason"""
+
+LOAD_WAREHOUSE_SQL = _with(COUNTS_CTE, LINES_CTE, MATCH_CTE, FACTS_CTE, DIMS_CTE, _WDIM) + """
+SELECT 'weathers' AS table_name, count(*) AS row_count FROM wdim
+UNION ALL SELECT 'facts', count(*) FROM facts
+UNION ALL SELECT 'dates', count(*) FROM dates
+UNION ALL SELECT 'vehicle_types', count(*) FROM vtypes
+UNION ALL SELECT 'authorities', count(*) FROM auth"""
