@@ -21,36 +21,43 @@ from roadwatch.schemas import MOTOR_TOTAL_TYPE_ID, UNKNOWN_WEATHER_ID, VEHICLE_T
 TYPE_NAMES = [name for _, name in VEHICLE_TYPES]
 
 
+@common.job
 def traffic_by_decade_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic by decade (2000, 2010) and hour, all seven types."""
     return A.traffic_by_decade_hour(common.star(spark, data_dir))
 
 
+@common.job
 def traffic_by_decade_index_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft decade analysis with decades as indexes (200, 201)."""
     return A.traffic_by_decade_hour(common.star(spark, data_dir), as_index=True)
 
 
+@common.job
 def vehicle_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic per vehicle type over facts with a known authority."""
     return A.vehicle_type_totals(common.star(spark, data_dir))
 
 
+@common.job
 def weather_share_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather's share of a vehicle type's traffic."""
     return A.weather_share(common.star(spark, data_dir))
 
 
+@common.job
 def weather_share_by_region_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather's share of a vehicle type's traffic within each region."""
     return A.weather_share(common.star(spark, data_dir), by_region=True)
 
 
+@common.job
 def traffic_by_region_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total traffic by region name, year and vehicle type."""
     return A.traffic_by_region_year_type(common.star(spark, data_dir))
 
 
+@common.job
 def traffic_by_region_year_selected_types(
     spark: SparkSession, data_dir: str, types: list[int] | None = None
 ) -> DataFrame:
@@ -58,6 +65,7 @@ def traffic_by_region_year_selected_types(
     return A.traffic_by_region_year_selected(common.star(spark, data_dir), types)
 
 
+@common.job
 def decade_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decade by hour table, columns h07 to h18."""
     hours = list(range(7, 19))
@@ -67,6 +75,7 @@ def decade_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_type_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather by vehicle type table of shares."""
     return A.pivot_columns(
@@ -75,6 +84,7 @@ def weather_type_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def region_year_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and year by vehicle type table of totals."""
     return A.pivot_columns(
@@ -83,6 +93,7 @@ def region_year_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def facts_preview(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The first ``n`` facts in full column order: a repeatable sample.
     ``orderBy(..).limit(n)`` plans as a per-partition top-n and one merge of
@@ -91,6 +102,7 @@ def facts_preview(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     return f.orderBy(*f.columns).limit(n)
 
 
+@common.job
 def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by region, year and type counting every distinct count row,
     kept when its authority-hour has a report within 48 hours."""
@@ -110,6 +122,7 @@ def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataF
     return A.traffic_by_region_year_type(s)
 
 
+@common.job
 def hourly_profile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average motor traffic per counted hour under each weather, by hour."""
     f = common.fact_sums(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
@@ -120,21 +133,25 @@ def hourly_profile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.join(w, "weather_id").select("weather", "hour", "n_facts", "mean_count")
 
 
+@common.job
 def top_authorities_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three authorities with most motor traffic per region and year."""
     return A.top_authorities(common.star(spark, data_dir), 3)
 
 
+@common.job
 def traffic_rollup_region_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per authority, per region and overall."""
     return A.rollup_region_authority(common.star(spark, data_dir))
 
 
+@common.job
 def year_over_year_region_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change of traffic per region over types 1-6."""
     return A.year_over_year(traffic_by_region_year_selected_types(spark, data_dir))
 
 
+@common.job
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor traffic by ISO day of week and hour."""
     f = common.fact_sums(spark, data_dir).where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
@@ -149,6 +166,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def peak_hour_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authority's busiest hour of day for motor traffic (ties to the
     earliest hour).  The per-hour sums are at most 24 rows per authority, so
@@ -166,6 +184,7 @@ def peak_hour_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_share_closest_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather shares keeping every candidate: the closest report within
     five days (ties to the earlier), else the unknown weather."""

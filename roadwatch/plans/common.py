@@ -1,7 +1,16 @@
-"""Shared inputs of the jobs, built lazily from the raw tables."""
+"""Shared inputs of the jobs, built lazily from the raw tables.
+
+Intermediates that several branches of a job read (the parsed log, the
+de-duplicated reports, the per-slot values) are materialised once per job:
+public job functions are wrapped in :func:`job`, which opens a scope in
+which each such intermediate is built at most once per data folder.
+"""
 
 from __future__ import annotations
 
+import functools
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +30,34 @@ from roadwatch.schemas import CALENDAR_YEARS
 from roadwatch.sources.tables import read_source
 
 
+_SCOPE: ContextVar[dict | None] = ContextVar("roadwatch_job_scope", default=None)
+
+
+def job(fn):
+    """Runs ``fn`` in a job scope; nested jobs share the outer scope."""
+
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        if _SCOPE.get() is not None:
+            return fn(*args, **kwargs)
+        token = _SCOPE.set({})
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            _SCOPE.reset(token)
+
+    return run
+
+
+def _shared(key: tuple, build):
+    scope = _SCOPE.get()
+    if scope is None:
+        return build()
+    if key not in scope:
+        scope[key] = build()
+    return scope[key]
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count row with authority, time, validity and reason."""
     return prepare_count_rows(read_source(spark, data_dir, "traffic_counts"))
@@ -39,7 +76,9 @@ def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     once: reports, quarantine and labels all read it, and filtering the
     unmaterialised parse would let the optimizer re-evaluate the parsing
     expressions inside the pushed-down filter."""
-    return materialize(parse_log_lines(weather_log(spark, data_dir)))
+    return _shared(
+        ("parsed_log", data_dir), lambda: materialize(parse_log_lines(weather_log(spark, data_dir)))
+    )
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +93,14 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated weather reports, materialised: the as-of match reads
     them in several branches."""
-    return materialize(dedupe_reports(valid_lines(spark, data_dir)))
+    return _shared(("reports", data_dir), lambda: materialize(dedupe_reports(valid_lines(spark, data_dir))))
 
 
 def values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counted authority-hour, the distinct values of each measure,
     materialised: the match reads the slots in several branches and the
     facts join reads the values, so the counts are scanned once."""
-    return materialize(slot_values(valid_counts(spark, data_dir)))
+    return _shared(("values", data_dir), lambda: materialize(slot_values(valid_counts(spark, data_dir))))
 
 
 def slots(spark: SparkSession, data_dir: str) -> DataFrame:

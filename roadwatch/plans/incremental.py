@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import checkpoint_dir
+from roadwatch.config import checkpoint_dir, materialize
 from roadwatch.functions.keys import epoch_seconds_to_ts
 from roadwatch.operators.counts import count_slots, prepare_count_rows
 from roadwatch.operators.facts import build_facts
@@ -26,6 +26,7 @@ def _cutoff_column(cutoff: datetime):
     return F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
 
 
+@common.job
 def facts_incremental_merge(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -53,10 +54,11 @@ def facts_incremental_merge(
         late_lines,
     )
     # Staged first: the months are read from the table being rewritten.
-    wh.overwrite_partitions("facts", months.checkpoint(eager=True))
+    wh.overwrite_partitions("facts", materialize(months))
     return wh.read("facts")
 
 
+@common.job
 def late_report_restatement(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

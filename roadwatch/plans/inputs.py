@@ -12,6 +12,7 @@ from roadwatch.plans import common
 from roadwatch.schemas import MEASURES
 
 
+@common.job
 def read_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count row with its authority (either spelling), count time and
     a validity flag; measures as given."""
@@ -25,6 +26,7 @@ def read_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def quarantine_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows that cannot be loaded, with the first failing check."""
     return (
@@ -34,6 +36,7 @@ def quarantine_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def parse_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per valid log line: authority, time and label."""
     return (
@@ -43,6 +46,7 @@ def parse_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def quarantine_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines that give no report, with the first failing check."""
     return (
@@ -52,6 +56,7 @@ def quarantine_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per authority and time, the first logged."""
     return common.reports(spark, data_dir).select(
@@ -59,6 +64,7 @@ def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def unpivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven rows per valid count row, one per vehicle type."""
     valid = common.valid_counts(spark, data_dir)
@@ -71,6 +77,7 @@ def unpivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def dedupe_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (authority, hour, vehicle type, count) with the number of
     unpivoted rows behind each."""
@@ -83,6 +90,7 @@ def dedupe_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def count_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counted site-hour with a sortable date-hour key and an MD5
     observation key of (site, day, authority)."""
@@ -97,6 +105,7 @@ def count_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that differ only in case or white space from another label."""
     labels = common.labels(spark, data_dir)

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import checkpoint_dir
+from roadwatch.config import materialize
 from roadwatch.operators.dimensions import date_dimension, vehicle_type_dimension
 from roadwatch.plans import common
 from roadwatch.schemas import CALENDAR_YEARS
 from roadwatch.sources.warehouse import Warehouse
 
 
+@common.job
 def create_warehouse(spark: SparkSession, data_dir: str | None = None, drop: bool = False) -> DataFrame:
     """Creates the warehouse database and its five tables where missing
     (dropping the catalog entries first with ``drop=True``) and lists them."""
@@ -28,11 +29,11 @@ def create_warehouse(spark: SparkSession, data_dir: str | None = None, drop: boo
 
 
 def _checked_weathers(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
-    # Eager checkpoint: runs the collision guard and stages the rows.
-    return common.weathers(spark, data_dir).checkpoint(eager=True)
+    # Staged first: computing it runs the collision guard before any write.
+    return materialize(common.weathers(spark, data_dir))
 
 
+@common.job
 def load_weathers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather dimension: one id per distinct log label plus ``(-1, 'Not
     defined')``; fails on an id collision before writing."""
@@ -41,6 +42,7 @@ def load_weathers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("weathers")
 
 
+@common.job
 def load_authorities_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authority dimension: authorities joined to their region in their own
     shard."""
@@ -49,6 +51,7 @@ def load_authorities_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("authorities")
 
 
+@common.job
 def load_dates_dim(
     spark: SparkSession, data_dir: str | None = None, years: tuple[int, int] = CALENDAR_YEARS
 ) -> DataFrame:
@@ -58,6 +61,7 @@ def load_dates_dim(
     return wh.read("dates")
 
 
+@common.job
 def load_vehicle_types_dim(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     """The seven vehicle types."""
     wh = Warehouse(spark)
@@ -65,6 +69,7 @@ def load_vehicle_types_dim(spark: SparkSession, data_dir: str | None = None) ->
     return wh.read("vehicle_types")
 
 
+@common.job
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts: distinct (authority, hour, vehicle type, count) tied to the
     nearest weather report of the authority within 48 hours.  The weather
@@ -75,16 +80,17 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("facts")
 
 
+@common.job
 def load_facts_unbounded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older fact load: the nearest report however far, appended to the
     facts table by column name.  Returns the rows of this run; they are
     staged first so the returned rows are exactly those appended."""
-    checkpoint_dir(spark)
-    rows = common.facts(spark, data_dir, max_gap_seconds=None).checkpoint(eager=True)
+    rows = materialize(common.facts(spark, data_dir, max_gap_seconds=None))
     Warehouse(spark).append("facts", rows)
     return rows
 
 
+@common.job
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills all five tables in one run, weathers before facts, and returns
     ``(table_name, row_count)`` for each."""

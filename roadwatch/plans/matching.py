@@ -31,24 +31,28 @@ def _report_columns(df: DataFrame) -> list:
     ]
 
 
+@common.job
 def match_counts_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest report within 48 hours, exact ties to the later report."""
     m = match_nearest(_slots(spark, data_dir), common.reports(spark, data_dir))
     return m.select(*_report_columns(m), (F.col("t") - F.col("report.t")).alias("gap_seconds"))
 
 
+@common.job
 def match_counts_interior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval rule on time-ordered reports with a 48-hour limit."""
     m = match_interior(_slots(spark, data_dir), common.reports(spark, data_dir))
     return m.select(*_report_columns(m))
 
 
+@common.job
 def match_counts_interval_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval rule on time-ordered reports with no distance limit."""
     m = match_interior(_slots(spark, data_dir), common.reports(spark, data_dir), max_gap_seconds=None)
     return m.select(*_report_columns(m))
 
 
+@common.job
 def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literal rule: neighbours are the adjacent valid log lines."""
     lines = common.valid_lines(spark, data_dir)
@@ -62,6 +66,7 @@ def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def match_counts_closest_or_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with its closest report within five days (ties to the
     earlier), else the unknown weather -1."""
@@ -74,6 +79,7 @@ def match_counts_closest_or_unknown(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+@common.job
 def unmatched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots without a report within 48 hours: ``no_reports`` or ``too_far``."""
     c = classify_nearest(_slots(spark, data_dir), common.reports(spark, data_dir))
@@ -82,6 +88,7 @@ def unmatched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_coverage_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each authority's slots that have a report within 48 hours."""
     c = classify_nearest(_slots(spark, data_dir), common.reports(spark, data_dir))

@@ -12,6 +12,7 @@ from roadwatch.plans import common
 _48H = 48 * 3600
 
 
+@common.job
 def report_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report with the previous and next report time of its authority."""
     nb = neighbours(common.reports(spark, data_dir))
@@ -23,6 +24,7 @@ def report_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's half-open interval of time in which it is the nearest
     report: from the midpoint with its predecessor to the midpoint with its
@@ -39,6 +41,7 @@ def weather_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def report_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per authority: report count, first and last time, the largest gap in
     hours and the number of gaps over 48 hours."""
@@ -53,6 +56,7 @@ def report_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
 def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive reports with the same label per
     authority.  A report starts an episode when the label differs from the
@@ -78,6 +82,7 @@ def weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("authority", "episode_start", "episode_end", "weather", "n_reports")
 
 
+@common.job
 def authority_weather_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each label among an authority's reports per year."""
     r = common.reports(spark, data_dir).withColumn(
