@@ -15,19 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators.joins import broadcast_if_small
 from roadwatch.schemas import MOTOR_TOTAL_TYPE_ID, VEHICLE_TYPES
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-    The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 @dataclass
 class Star:
     """The warehouse tables as DataFrames."""

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators.joins import broadcast_if_small
+
 HOUR = 3600
 DAY = 86400
 DEFAULT_BIN_SECONDS = 7 * DAY
@@ -56,9 +58,11 @@ def asof_neighbours(
 
     ev_rows = events.select(*keys, F.col(time_col).alias("_t"), binned(events).alias("_bin"), ev.alias("_ev"))
 
-    # Per-bin summary and the carry-in from neighbouring bins.
-    summary = ev_rows.groupBy(*keys, "_bin").agg(
-        F.max("_ev").alias("_last"), F.min("_ev").alias("_first"), F.lit(0).alias("_hp")
+    # Per-bin summary (last and first event, and whether probes fall in the
+    # bin) in one aggregation over events and probe bins, partially
+    # aggregated before its shuffle; then the carry-in from other bins.
+    event_bins = ev_rows.select(
+        *keys, "_bin", F.col("_ev").alias("_last"), F.col("_ev").alias("_first"), F.lit(0).alias("_hp")
     )
     probe_bins = probes.select(
         *keys,
@@ -68,7 +72,7 @@ def asof_neighbours(
         F.lit(1).alias("_hp"),
     )
     skeleton = (
-        summary.unionByName(probe_bins)
+        event_bins.unionByName(probe_bins)
         .groupBy(*keys, "_bin")
         .agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"), F.max("_hp").alias("_hp"))
     )
@@ -162,9 +166,11 @@ def _midpoint_ms(a_sec: Column, b_sec: Column) -> Column:
 
 def with_report_ends(reports: DataFrame) -> DataFrame:
     """Adds ``is_end``: the report is its authority's first or last.  The
-    per-authority bounds are a small aggregate joined back on the key."""
+    per-authority bounds are a small aggregate (one row per authority),
+    broadcast after a size check, so a hot authority's reports are not
+    shuffled into one task."""
     bounds = reports.groupBy("authority").agg(F.min("t").alias("_first_t"), F.max("t").alias("_last_t"))
-    return reports.join(bounds, "authority").select(
+    return reports.join(broadcast_if_small(bounds), "authority").select(
         *reports.columns,
         ((F.col("t") == F.col("_first_t")) | (F.col("t") == F.col("_last_t"))).alias("is_end"),
     )

@@ -27,7 +27,7 @@ from roadwatch.operators.reports import dedupe_reports, parse_log_lines
 from roadwatch.operators.star import Star
 from roadwatch.operators.temporal import NEAREST_LIMIT_SECONDS
 from roadwatch.schemas import CALENDAR_YEARS
-from roadwatch.sources.tables import read_source
+from roadwatch.sources.tables import read_source, spread
 
 
 _SCOPE: ContextVar[dict | None] = ContextVar("roadwatch_job_scope", default=None)
@@ -64,7 +64,10 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_rows(spark, data_dir).where(F.col("valid"))
+    """Valid count rows.  The count parse is cheap per row, so an
+    under-partitioned scan is spread after it, once the rows are filtered
+    and (by column pruning) narrowed to what the job reads."""
+    return spread(count_rows(spark, data_dir).where(F.col("valid")))
 
 
 def weather_log(spark: SparkSession, data_dir: str) -> DataFrame:

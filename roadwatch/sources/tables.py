@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("traffic_counts", "weather_log", "authority_list", "region_list")
-LARGE_TABLES = ("traffic_counts", "weather_log")
+# Tables whose rows are parsed right after the scan, so a scan with too few
+# splits is spread before parsing.
+SPREAD_AT_SCAN = ("weather_log",)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer partitions than the
-    cluster's default parallelism, so the row-wise parsing after it uses
-    every core.  A scan of many files already has more splits than cores,
-    and then nothing changes."""
+    """Round-robin repartitions a frame with fewer partitions than the
+    cluster's default parallelism, so the work after it uses every core.  A
+    scan of many files already has more splits than cores, and then nothing
+    changes."""
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -30,4 +32,4 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in LARGE_TABLES else df
+    return spread(df) if name in SPREAD_AT_SCAN else df

@@ -87,9 +87,10 @@ class Warehouse:
     def _writer(self, table: str, df: DataFrame):
         out = self._aligned(table, df)
         if table in PARTITIONED_TABLES:
-            # One writer per month: without this every task would open a file
-            # in every month it holds.
-            out = out.repartition(PARTITION_COLUMN)
+            # Rows of a month are brought together so that each task writes
+            # few files; the rebalance lets adaptive execution split a large
+            # month over several tasks and merge small ones.
+            out = out.hint("rebalance", PARTITION_COLUMN)
             return out.write.format("orc").partitionBy(PARTITION_COLUMN)
         return out.write.format("orc")
 
