@@ -3,9 +3,9 @@
 Facts meet the dimensions in broadcast hash joins.  The calendar and the
 vehicle types are built from constants, so their size is fixed; the
 authority dimension is broadcast only after a bounded row count proves it
-small, and otherwise joins by shuffle.  Inner joins keep the reference
-semantics: a fact whose authority or date is missing from a dimension drops
-out, and a fact counts once per matching authority row.
+small, and otherwise joins by shuffle.  The joins are inner joins: a fact
+whose authority or date is missing from a dimension drops out (see the
+orphan reports), and a fact counts once per matching authority row.
 """
 
 from __future__ import annotations
