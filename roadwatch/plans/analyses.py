@@ -118,8 +118,7 @@ def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataF
         "vehicle_type_id",
         F.col("count").cast("long").alias("count"),
     )
-    s = common.star(spark, data_dir, fact_frame=pseudo_facts)
-    return A.traffic_by_region_year_type(s)
+    return A.traffic_by_region_year_type(common.star(spark, data_dir, fact_frame=pseudo_facts))
 
 
 @common.job

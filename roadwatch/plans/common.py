@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.config import materialize
-from roadwatch.operators.counts import prepare_count_rows, slot_values
+from roadwatch.operators.counts import count_slots, prepare_count_rows, slot_values
 from roadwatch.operators.dimensions import (
     authority_dimension,
     date_dimension,
@@ -107,8 +107,13 @@ def values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct counted authority-hours ``(authority, t)``."""
-    return values(spark, data_dir).select("authority", "t")
+    """Distinct counted authority-hours ``(authority, t)``: taken from the
+    slot values when the job has built them, else a plain distinct (cheaper
+    than the value sets), materialised since the match reads it twice."""
+    scope = _SCOPE.get()
+    if scope is not None and ("values", data_dir) in scope:
+        return scope[("values", data_dir)].select("authority", "t")
+    return _shared(("slots", data_dir), lambda: materialize(count_slots(valid_counts(spark, data_dir))))
 
 
 def facts(spark: SparkSession, data_dir: str, max_gap_seconds: int | None = NEAREST_LIMIT_SECONDS) -> DataFrame:
