@@ -14,13 +14,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     (a fresh local session), a ``_checkpoints`` folder beside the warehouse
     is registered, so the data stays on the warehouse's storage.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote sessions have no SparkContext; the setting alone is used.
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not current:
         current = warehouse_dir(spark).rstrip("/") + "/_checkpoints"
-    if not sc.getCheckpointDir():
+    if sc is not None:
         sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+        return sc.getCheckpointDir() or current
+    return current
 
 
 def warehouse_dir(spark: SparkSession) -> str:

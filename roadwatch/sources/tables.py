@@ -20,9 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     cluster's default parallelism, so the work after it uses every core.  A
     scan of many files already has more splits than cores, and then nothing
     changes."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote sessions expose no partition counts; leave the plan as is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 
