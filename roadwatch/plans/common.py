@@ -128,6 +128,32 @@ def fact_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_facts(None, reports(spark, data_dir), values=values(spark, data_dir), summed=True)
 
 
+def rejected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows that cannot be loaded, with the first failing check."""
+    return (
+        count_rows(spark, data_dir)
+        .where(~F.col("valid"))
+        .select("count_point_id", "shard", "count_date", "hour", "reason")
+    )
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines that give no report, with the first failing check."""
+    return parsed_log(spark, data_dir).where(F.col("reason").isNotNull()).select("line_no", "value", "reason")
+
+
+def write_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadwatch.sources.warehouse import Warehouse
+
+    return Warehouse(spark).write_quarantine("traffic_counts", rejected_counts(spark, data_dir))
+
+
+def write_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from roadwatch.sources.warehouse import Warehouse
+
+    return Warehouse(spark).write_quarantine("weather_log", rejected_lines(spark, data_dir))
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_no, weather)`` of every line with at least 16 tokens."""
     return parsed_log(spark, data_dir).where(F.col("weather").isNotNull()).select("line_no", "weather")

@@ -42,6 +42,8 @@ def facts_incremental_merge(
     late_lines = parsed.where(F.col("received_at") > cut).select("line_no", "authority", "t", "weather")
 
     load_weathers_dim(spark, data_dir)
+    common.write_count_quarantine(spark, data_dir)
+    common.write_line_quarantine(spark, data_dir)
     early = counts.where(F.col("received_at") <= cut)
     wh.overwrite("facts", build_facts(early, dedupe_reports(lines)))
 

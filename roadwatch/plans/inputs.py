@@ -28,12 +28,9 @@ def read_count_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @common.job
 def quarantine_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows that cannot be loaded, with the first failing check."""
-    return (
-        common.count_rows(spark, data_dir)
-        .where(~F.col("valid"))
-        .select("count_point_id", "shard", "count_date", "hour", "reason")
-    )
+    """Count rows that cannot be loaded, with the first failing check;
+    written to the warehouse's quarantine area."""
+    return common.write_count_quarantine(spark, data_dir)
 
 
 @common.job
@@ -48,12 +45,9 @@ def parse_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @common.job
 def quarantine_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log lines that give no report, with the first failing check."""
-    return (
-        common.parsed_log(spark, data_dir)
-        .where(F.col("reason").isNotNull())
-        .select("line_no", "value", "reason")
-    )
+    """Log lines that give no report, with the first failing check;
+    written to the warehouse's quarantine area."""
+    return common.write_line_quarantine(spark, data_dir)
 
 
 @common.job

@@ -76,6 +76,8 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension is loaded (and checked) first, as the facts' ids refer to it."""
     load_weathers_dim(spark, data_dir)
     wh = Warehouse(spark)
+    common.write_count_quarantine(spark, data_dir)
+    common.write_line_quarantine(spark, data_dir)
     wh.overwrite("facts", common.facts(spark, data_dir))
     return wh.read("facts")
 
@@ -86,6 +88,8 @@ def load_facts_unbounded_append(spark: SparkSession, data_dir: str) -> DataFrame
     facts table by column name.  Returns the rows of this run; they are
     staged first so the returned rows are exactly those appended."""
     rows = materialize(common.facts(spark, data_dir, max_gap_seconds=None))
+    common.write_count_quarantine(spark, data_dir)
+    common.write_line_quarantine(spark, data_dir)
     Warehouse(spark).append("facts", rows)
     return rows
 
@@ -97,6 +101,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     wh.create()
     load_weathers_dim(spark, data_dir)
+    common.write_count_quarantine(spark, data_dir)
+    common.write_line_quarantine(spark, data_dir)
     wh.overwrite("facts", common.facts(spark, data_dir))
     load_dates_dim(spark)
     load_vehicle_types_dim(spark)

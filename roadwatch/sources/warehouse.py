@@ -120,6 +120,15 @@ class Warehouse:
         self._writer(table, df).mode("append").save(self.path(table))
         self._refresh(table)
 
+    def quarantine_path(self, name: str) -> str:
+        return f"{self.root}/_quarantine/{name}"
+
+    def write_quarantine(self, name: str, df: DataFrame) -> DataFrame:
+        """Replaces quarantine set ``name`` (rejected rows with their reason,
+        or a summary) with ``df`` and returns it as stored."""
+        df.write.mode("overwrite").parquet(self.quarantine_path(name))
+        return self.spark.read.parquet(self.quarantine_path(name))
+
     def read(self, table: str) -> DataFrame:
         """The table's rows, in its declared columns."""
         schema = self._stored_schema(table)
