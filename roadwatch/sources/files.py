@@ -80,3 +80,55 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_mid") - F.col("_first_mid") + 1).alias("line_no"),
         "value",
     )
+
+
+AUTHORITY_SCHEMA = T.StructType(
+    [
+        T.StructField("local_authority_ons_code", T.StringType()),
+        T.StructField("local_authority_name", T.StringType()),
+        T.StructField("region_ons_code", T.StringType()),
+        T.StructField("shard", T.StringType()),
+    ]
+)
+REGION_SCHEMA = T.StructType(
+    [
+        T.StructField("region_ons_code", T.StringType()),
+        T.StructField("region_name", T.StringType()),
+        T.StructField("shard", T.StringType()),
+    ]
+)
+
+
+def ingest_raw_files(
+    spark: SparkSession,
+    input_dir: str,
+    data_dir: str,
+    shards: tuple[str, ...] = ("NorthEngland", "Scotland", "SouthEngland"),
+) -> list[str]:
+    """Turns a folder of delivered files into the four raw tables.
+
+    Reads ``mainData<Shard>.csv``, ``authorities<Shard>.csv`` and
+    ``regions<Shard>.csv`` for each shard and the line log ``weather.txt``
+    from ``input_dir`` and writes ``traffic_counts``, ``weather_log``,
+    ``authority_list`` and ``region_list`` as Parquet under ``data_dir``,
+    where every job reads them.  Files carry no delivery time, so
+    ``received_at`` is the ingest time.  Returns the table paths.
+    """
+    base = input_dir.rstrip("/")
+    out = data_dir.rstrip("/")
+    now = F.current_timestamp()
+    counts = read_count_csv_shards(spark, {s: f"{base}/mainData{s}.csv" for s in shards})
+    counts = counts.withColumn("received_at", F.coalesce(F.col("received_at"), now))
+    log = read_text_log(spark, f"{base}/weather.txt").withColumn("received_at", now)
+    tables = {
+        "traffic_counts": counts,
+        "weather_log": log,
+        "authority_list": read_csv_shards(spark, {s: f"{base}/authorities{s}.csv" for s in shards}, AUTHORITY_SCHEMA),
+        "region_list": read_csv_shards(spark, {s: f"{base}/regions{s}.csv" for s in shards}, REGION_SCHEMA),
+    }
+    paths = []
+    for name, df in tables.items():
+        path = f"{out}/{name}.parquet"
+        df.write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths
