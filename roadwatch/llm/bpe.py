@@ -172,7 +172,8 @@ class Bpe:
             ends = np.cumsum([len(row) for row in ids], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
-        return encoded(text)
+        # Marked so, Spark keeps the ids as a column instead of encoding again wherever they are used.
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of token ids."""
