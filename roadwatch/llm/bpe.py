@@ -25,10 +25,11 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Contractions, words, numbers, other marks, white space: the pieces of byte-level BPE.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words, numbers, contractions, other marks, white space: the pieces of byte-level BPE.
+PIECES = r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 _CACHED_PIECES = 800_000
-_POSITIONS = 1 << 32
+_SHIFT = 32
+_POSITIONS = (1 << _SHIFT) - 1
 _NOTHING = 1 << 60
 
 
@@ -67,10 +68,10 @@ class Codec:
         for i, value in self.bytes_of.items():
             if len(value) == 1:
                 self.first[value[0]] = i
-        #: The rank of two adjacent ids, times _POSITIONS, and the merged id of each rank.
+        #: The rank of two adjacent ids, shifted to leave room for a position, and the merged id of each rank.
         self.ranks, self.merged = {}, []
         for rank, (left, right) in enumerate(merges):
-            self.ranks[vocabulary[left], vocabulary[right]] = rank * _POSITIONS
+            self.ranks[vocabulary[left], vocabulary[right]] = rank << _SHIFT
             self.merged.append(vocabulary[left + right])
         self.added = added
         self._prepare()
@@ -89,13 +90,13 @@ class Codec:
 
     def merge(self, piece: bytes) -> array:
         """Token ids of one piece."""
-        first, rank_of = self.first, self.ranks.get
+        first, merged, rank_of = self.first, self.merged, self.ranks.get
         tokens = [first[b] for b in piece]
         pairs = len(tokens) - 1
         if pairs < 1:
             return array("i", tokens)
         leaves = 1 << (pairs - 1).bit_length()
-        # A leaf is the pair's rank * _POSITIONS + its position, so the least is the leftmost of lowest rank.
+        # A leaf is the pair's shifted rank plus its position, so the least is the leftmost of lowest rank.
         tree = [_NOTHING] * leaves
         tree += [_NOTHING if rank is None else rank + i for i, rank in enumerate(map(rank_of, zip(tokens, tokens[1:])))]
         tree += [_NOTHING] * (2 * leaves - len(tree))
@@ -104,32 +105,35 @@ class Codec:
             tree[node] = left if left < right else right
         after, before = list(range(1, pairs + 2)), list(range(-1, pairs))
         while (least := tree[1]) != _NOTHING:
-            at = least % _POSITIONS
+            at = least & _POSITIONS
             gone = after[at]
             end, start = after[gone], before[at]
-            tokens[at], tokens[gone] = self.merged[least // _POSITIONS], -1
+            tokens[at], tokens[gone] = merged[least >> _SHIFT], -1
             after[at] = end
-            # The pair after the merged one is gone, and its neighbours have a new token beside them.
-            changes = []
+            # Three leaves change: the merged pair's, that of the pair after it, which is gone, and that of the one before.
+            middle = high = low = leaves + at
+            tree[middle] = _NOTHING
             if end <= pairs:
                 before[end] = at
-                changes.append((gone, None))
-                changes.append((at, rank_of((tokens[at], tokens[end]))))
-            else:
-                changes.append((at, None))
+                high = leaves + gone
+                tree[high] = _NOTHING
+                rank = rank_of((tokens[at], tokens[end]))
+                if rank is not None:
+                    tree[middle] = rank + at
             if start >= 0:
-                changes.append((start, rank_of((tokens[start], tokens[at]))))
-            for position, rank in changes:
-                node = leaves + position
-                value = _NOTHING if rank is None else rank + position
-                while tree[node] != value:
-                    tree[node] = value
-                    if node == 1:
-                        break
-                    beside = tree[node ^ 1]
-                    if beside < value:
-                        value = beside
-                    node >>= 1
+                low = leaves + start
+                rank = rank_of((tokens[start], tokens[at]))
+                tree[low] = _NOTHING if rank is None else rank + start
+            while middle > 1:
+                middle, high, low = middle >> 1, high >> 1, low >> 1
+                left, right = tree[2 * middle], tree[2 * middle + 1]
+                tree[middle] = left if left < right else right
+                if high != middle:
+                    left, right = tree[2 * high], tree[2 * high + 1]
+                    tree[high] = left if left < right else right
+                if low != middle:
+                    left, right = tree[2 * low], tree[2 * low + 1]
+                    tree[low] = left if left < right else right
         return array("i", [token for token in tokens if token >= 0])
 
     def encode(self, text: str | None) -> np.ndarray:

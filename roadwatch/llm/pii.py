@@ -82,7 +82,7 @@ _CLASS = np.full(129, _MARK, np.uint8)
 for _characters, _kind in (
     (" \t\n\v\f\r", _SPACE), ("0123456789", _DIGIT), ("@", _AT), (".", _DOT), ("+", _PLUS), ("()", _BRACKET), ("-", _DASH),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz\x80", _LETTER),
-):
+):
     _CLASS[[ord(c) for c in _characters]] = _kind
 #: Number of digits, in steps: none, 1, 2-3, 4, 5-7, 8-11, 12-19, more.
 _DIGIT_STEPS = np.array([1, 2, 4, 5, 8, 12, 20])
@@ -207,7 +207,7 @@ def labelled_samples(spark: SparkSession, count: int = 600, seed: int = 11) -> D
         return draw.choice(
             [f"+{country} ({area}) {number(3)}-{rest}", f"({area}) {number(3)}-{rest}", f"{area}-{number(3)}-{rest}",
              f"+{country} {area} {number(3)} {rest}", f"+{country}{area}{number(3)}{rest}"]
-        )
+        )
 
     def card() -> str:
         return draw.choice([number(16), number(draw.randint(13, 19)), " ".join(number(4) for _ in range(4)), "-".join(number(4) for _ in range(4))])
@@ -222,7 +222,7 @@ def labelled_samples(spark: SparkSession, count: int = 600, seed: int = 11) -> D
              f"20{number(2)}-{number(2)}-{number(2)}", f"{number(2)}:{number(2)}", f"({number(1)})", f"${number(3)}", f"@{word()}", f"{word()}-{number(2)}",
              "".join(draw.choices("0123456789abcdef", k=40)), f"https://{word()}.example.com/{number(3)}", f"{number(1)} {number(3)} {number(3)}"]
         ),
-    }
+    }
     rows = []
     for n in range(count):
         words, labels = [], []
