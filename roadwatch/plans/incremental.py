@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import checkpoint_dir, materialize
+from roadwatch.config import checkpoint_dir
 from roadwatch.functions.keys import epoch_seconds_to_ts
 from roadwatch.operators.counts import count_slots, prepare_count_rows
 from roadwatch.operators.facts import build_facts
@@ -45,19 +45,15 @@ def facts_incremental_merge(
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
     early = counts.where(F.col("received_at") <= cut)
-    wh.overwrite("facts", build_facts(early, dedupe_reports(lines)))
+    first = wh.overwrite("facts", build_facts(early, dedupe_reports(lines)))
 
     all_reports = dedupe_reports(lines.unionByName(late_lines))
-    months = revised_facts(
-        wh.read("facts"),
-        counts,
-        counts.where(F.col("received_at") > cut),
-        all_reports,
-        late_lines,
+    months = wh.overwrite_partitions(
+        "facts", revised_facts(first, counts, counts.where(F.col("received_at") > cut), all_reports, late_lines)
     )
-    # Staged first: the months are read from the table being rewritten.
-    wh.overwrite_partitions("facts", materialize(months))
-    return wh.read("facts")
+    month = (F.col("date_id") / 100).cast("int").alias("month")
+    rewritten = months.select(month).distinct()
+    return first.withColumn("month", month).join(rewritten, "month", "left_anti").drop("month").unionByName(months)
 
 
 @common.job

@@ -37,18 +37,14 @@ def _checked_weathers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_weathers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather dimension: one id per distinct log label plus ``(-1, 'Not
     defined')``; fails on an id collision before writing."""
-    wh = Warehouse(spark)
-    wh.overwrite("weathers", _checked_weathers(spark, data_dir))
-    return wh.read("weathers")
+    return Warehouse(spark).overwrite("weathers", _checked_weathers(spark, data_dir))
 
 
 @common.job
 def load_authorities_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authority dimension: authorities joined to their region in their own
     shard."""
-    wh = Warehouse(spark)
-    wh.overwrite("authorities", common.authorities(spark, data_dir))
-    return wh.read("authorities")
+    return Warehouse(spark).overwrite("authorities", common.authorities(spark, data_dir))
 
 
 @common.job
@@ -56,17 +52,13 @@ def load_dates_dim(
     spark: SparkSession, data_dir: str | None = None, years: tuple[int, int] = CALENDAR_YEARS
 ) -> DataFrame:
     """Calendar dimension for the given years (default 2000-2018)."""
-    wh = Warehouse(spark)
-    wh.overwrite("dates", date_dimension(spark, *years))
-    return wh.read("dates")
+    return Warehouse(spark).overwrite("dates", date_dimension(spark, *years))
 
 
 @common.job
 def load_vehicle_types_dim(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     """The seven vehicle types."""
-    wh = Warehouse(spark)
-    wh.overwrite("vehicle_types", vehicle_type_dimension(spark))
-    return wh.read("vehicle_types")
+    return Warehouse(spark).overwrite("vehicle_types", vehicle_type_dimension(spark))
 
 
 @common.job
@@ -75,23 +67,18 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest weather report of the authority within 48 hours.  The weather
     dimension is loaded (and checked) first, as the facts' ids refer to it."""
     load_weathers_dim(spark, data_dir)
-    wh = Warehouse(spark)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    wh.overwrite("facts", common.facts(spark, data_dir))
-    return wh.read("facts")
+    return Warehouse(spark).overwrite("facts", common.facts(spark, data_dir))
 
 
 @common.job
 def load_facts_unbounded_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older fact load: the nearest report however far, appended to the
-    facts table by column name.  Returns the rows of this run; they are
-    staged first so the returned rows are exactly those appended."""
-    rows = materialize(common.facts(spark, data_dir, max_gap_seconds=None))
+    facts table by column name.  Returns the rows of this run."""
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    Warehouse(spark).append("facts", rows)
-    return rows
+    return Warehouse(spark).append("facts", common.facts(spark, data_dir, max_gap_seconds=None))
 
 
 @common.job
@@ -100,17 +87,19 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(table_name, row_count)`` for each."""
     wh = Warehouse(spark)
     wh.create()
-    load_weathers_dim(spark, data_dir)
+    weathers = load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    wh.overwrite("facts", common.facts(spark, data_dir))
-    load_dates_dim(spark)
-    load_vehicle_types_dim(spark)
-    load_authorities_dim(spark, data_dir)
-    names = ["weathers", "facts", "dates", "vehicle_types", "authorities"]
+    loaded = {
+        "weathers": weathers,
+        "facts": wh.overwrite("facts", common.facts(spark, data_dir)),
+        "dates": load_dates_dim(spark),
+        "vehicle_types": load_vehicle_types_dim(spark),
+        "authorities": load_authorities_dim(spark, data_dir),
+    }
     counts = None
-    for name in names:
-        one = wh.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name, rows in loaded.items():
+        one = rows.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = one if counts is None else counts.unionByName(one)

@@ -1,18 +1,29 @@
 """The ORC star-schema warehouse.
 
-Tables live as ORC datasets under one root folder (by default
-``<spark.sql.warehouse.dir>/traffic.db``) and are registered in the session
-catalog as external tables over those folders, so SQL users can query them
-by name and a new session re-attaches to the existing data.  Writes always
-name the format and align columns by name, never by position.
-
-The facts table is partitioned by month (``month_id`` = ``date_id div 100``)
-so that an incremental merge rewrites only the months it touches, using
-dynamic partition overwrite.
+Every write goes to a folder of its own under its table, and only then a small
+version file names the folders that make up the table from there on.  So a
+write that stops half-way changes nothing, loads that run side by side do not
+touch each other's files, and what a load returns are the rows it wrote.  Rows
+are aligned with the table by name, never by position.  Folders of earlier
+versions stay until someone removes them.
+
+The facts table is partitioned by month (``month_id`` = ``date_id div 100``),
+and its versions name the folders of each month, so an incremental merge
+writes only the months it touches.
+
+SQL users find the tables as views in the session catalog; ``create`` makes
+them in a new session.
 """
 
 from __future__ import annotations
 
+import json
+import threading
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +35,11 @@ PARTITION_COLUMN = "month_id"
 PARTITIONED_TABLES = {"facts"}
 
 
-def _ddl_columns(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+#: Replacing a view drops it first, so loads of one session take turns at the catalog.
+_CATALOG_LOCK = threading.Lock()
+
+#: The folders of a table, by month for a partitioned one and under "" otherwise.
+Version = dict[str, list[str]]
 
 
 class Warehouse:
@@ -42,40 +56,90 @@ class Warehouse:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def _stored_schema(self, table: str) -> T.StructType:
+    # Versions ---------------------------------------------------------
+
+    def _files(self, path: str):
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def _names(self, path: str) -> list[str]:
+        fs, target = self._files(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
+
+    def _latest(self, table: str) -> tuple[int, Version]:
+        """Number and content of the newest complete version; 0 and nothing
+        for a table never written."""
+        names = [n for n in self._names(f"{self.path(table)}/_versions") if n.endswith(".json")]
+        newest = int(names[-1].removesuffix(".json")) if names else 0
+        for name in reversed(names):
+            fs, target = self._files(f"{self.path(table)}/_versions/{name}")
+            stream = fs.open(target)
+            try:
+                content = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            # A writer that stopped here left an empty file; the version before it holds.
+            if content.endswith("}"):
+                return newest, json.loads(content)
+        return newest, {}
+
+    def _commit(self, table: str, change: Callable[[Version], Version]) -> None:
+        """Writes the next version.  If another writer takes its number first,
+        the change is applied to that writer's version instead."""
+        while True:
+            number, version = self._latest(table)
+            fs, target = self._files(f"{self.path(table)}/_versions/{number + 1:09d}.json")
+            try:
+                stream = fs.create(target, False)
+            except Py4JJavaError:
+                if fs.exists(target):
+                    continue
+                raise
+            stream.write(bytearray(json.dumps(change(version)), "utf-8"))
+            stream.close()
+            return
+
+    def _stored(self, table: str, writer) -> Version:
+        """Saves a frame in a folder of its own and names its folders."""
+        run = f"run-{uuid.uuid4().hex}"
+        writer.mode("error").save(f"{self.path(table)}/{run}")
+        if table not in PARTITIONED_TABLES:
+            return {"": [run]}
+        months = [n for n in self._names(f"{self.path(table)}/{run}") if n.startswith(f"{PARTITION_COLUMN}=")]
+        return {month: [f"{run}/{month}"] for month in months}
+
+    def _rows(self, table: str, version: Version) -> DataFrame:
+        folders = [f"{self.path(table)}/{folder}" for part in version.values() for folder in part]
         schema = WAREHOUSE_TABLES[table]
-        if table in PARTITIONED_TABLES:
-            schema = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.IntegerType())])
-        return schema
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).orc(folders)
+
+    # Catalog ----------------------------------------------------------
 
     def create(self, drop: bool = False) -> None:
-        """Creates the database and its five tables where missing.  With
-        ``drop=True`` the database's catalog entries are dropped first (the
-        tables are external, so their files stay)."""
-        if drop:
-            self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        """Creates the database and a view of each table's present rows.  With
+        ``drop=True`` the views are dropped first; files always stay."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
         for table in WAREHOUSE_TABLES:
-            self._register(table)
-
-    def _register(self, table: str) -> None:
-        schema = self._stored_schema(table)
-        partitioned = (
-            f" PARTITIONED BY (`{PARTITION_COLUMN}`)" if table in PARTITIONED_TABLES else ""
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_ddl_columns(schema)}) "
-            f"USING ORC{partitioned} LOCATION '{self.path(table)}'"
-        )
-
-    def _refresh(self, table: str) -> None:
-        if table in PARTITIONED_TABLES:
-            # Re-register so the catalog's partition list matches the folder.
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-            self._register(table)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+            if drop:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
+            self._publish(table)
+
+    def _publish(self, table: str) -> None:
+        fields = WAREHOUSE_TABLES[table].fields
+        folders = [folder for part in self._latest(table)[1].values() for folder in part]
+        if folders:
+            columns = ", ".join(f"`{f.name}`" for f in fields)
+            source = f"SELECT {columns} FROM orc.`{self.path(table)}/{{{','.join(folders)}}}`"
         else:
-            self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            source = f"SELECT {columns} WHERE false"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} AS {source}")
+
+    # Rows -------------------------------------------------------------
 
     def _aligned(self, table: str, df: DataFrame) -> DataFrame:
         schema = WAREHOUSE_TABLES[table]
@@ -94,43 +158,44 @@ class Warehouse:
             return out.write.format("orc").partitionBy(PARTITION_COLUMN)
         return out.write.format("orc")
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replaces the whole table with ``df``."""
-        self.create()
-        self._writer(table, df).mode("overwrite").save(self.path(table))
-        self._refresh(table)
+    def overwrite(self, table: str, df: DataFrame) -> DataFrame:
+        """Replaces the whole table with ``df`` and returns it as stored."""
+        stored = self._stored(table, self._writer(table, df))
+        self._commit(table, lambda _: stored)
+        self._publish(table)
+        return self._rows(table, stored)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replaces only the partitions present in ``df`` (dynamic partition
-        overwrite); other partitions keep their rows."""
+    def overwrite_partitions(self, table: str, df: DataFrame) -> DataFrame:
+        """Replaces only the months present in ``df``; others keep their rows.
+        Returns ``df`` as stored."""
         if table not in PARTITIONED_TABLES:
             raise ValueError(f"{table} is not partitioned")
-        self.create()
-        (
-            self._writer(table, df)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .save(self.path(table))
+        stored = self._stored(table, self._writer(table, df))
+        self._commit(table, lambda version: version | stored)
+        self._publish(table)
+        return self._rows(table, stored)
+
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Appends ``df``, matching the table's columns by name, and returns
+        it as stored."""
+        stored = self._stored(table, self._writer(table, df))
+        self._commit(
+            table, lambda version: {part: version.get(part, []) + stored.get(part, []) for part in [*(version | stored)]}
         )
-        self._refresh(table)
-
-    def append(self, table: str, df: DataFrame) -> None:
-        """Appends ``df``, matching the table's columns by name."""
-        self.create()
-        self._writer(table, df).mode("append").save(self.path(table))
-        self._refresh(table)
+        self._publish(table)
+        return self._rows(table, stored)
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/_quarantine/{name}"
 
     def write_quarantine(self, name: str, df: DataFrame) -> DataFrame:
-        """Replaces quarantine set ``name`` (rejected rows with their reason,
-        or a summary) with ``df`` and returns it as stored."""
-        df.write.mode("overwrite").parquet(self.quarantine_path(name))
-        return self.spark.read.parquet(self.quarantine_path(name))
+        """Stores a quarantine set (rejected rows with their reason, or a
+        summary) in a folder of its own, newest last by name, and returns it."""
+        now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        path = f"{self.quarantine_path(name)}/{now}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows, in its declared columns."""
-        schema = self._stored_schema(table)
-        df = self.spark.read.schema(schema).format("orc").load(self.path(table))
-        return df.select(*WAREHOUSE_TABLES[table].fieldNames())
+        """The table's present rows, in its declared columns."""
+        return self._rows(table, self._latest(table)[1])

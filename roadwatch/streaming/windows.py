@@ -1,12 +1,12 @@
 """Hourly motor-traffic windows per authority from the count stream.
 
-Exact re-deliveries are dropped with ``dropDuplicatesWithinWatermark`` on
-the delivery time, so the de-duplication state stays bounded: copies carry
-the same ``received_at``.  Rows are then summed into one-hour event-time
-windows on the count time.  No watermark is set on the count time, because
-rows can arrive years late and must still update their window; the window
-state is bounded by the calendar (authorities times hours), not by the
-data volume.  Updated windows go to a changelog, one folder per batch.
+Exact re-deliveries count once.  Rows are summed into one-hour event-time
+windows on the count time.  There is no watermark, because files can arrive
+weeks out of order and rows years late, and both must still count: a watermark
+would drop them.  So the stream remembers every distinct row it has seen; at
+scale that state belongs in the RocksDB state store.  The window state is
+bounded by the calendar (authorities times hours).  Updated windows go to a
+changelog, one folder per batch.
 """
 
 from __future__ import annotations
@@ -29,11 +29,10 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def hourly_windows(counts: DataFrame, duplicate_delay: str = "1 day") -> DataFrame:
+def hourly_windows(counts: DataFrame) -> DataFrame:
     """Streaming aggregate of valid, de-duplicated count rows per authority
     and one-hour window of ``count_ts``."""
-    distinct = counts.withWatermark("received_at", duplicate_delay).dropDuplicatesWithinWatermark()
-    valid = prepare_count_rows(distinct).where(F.col("valid"))
+    valid = prepare_count_rows(counts.dropDuplicates()).where(F.col("valid"))
     return valid.groupBy("authority", F.window("count_ts", "1 hour").alias("w")).agg(
         F.sum("all_motor_vehicles").cast("long").alias("motor_total"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -126,3 +126,49 @@ def test_text_log_line_numbers(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.value) for r in got) == list(enumerate(lines, start=1))
+
+
+FACTS = "local_authority_ons_code string, weather_id int, date_id int, hour int, vehicle_type_id int, count int"
+
+
+def test_new_session_sees_all_facts_through_sql(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    rows = [("A", 1, 20060317, 7, 3, 10), ("A", 1, 20060418, 7, 3, 11), ("A", 1, None, 7, 3, 12)]
+    Warehouse(spark, "wh_first", root=root).overwrite("facts", spark.createDataFrame(rows, FACTS))
+    # A second name over the same files stands for the empty catalog of a new session.
+    again = Warehouse(spark.newSession(), "wh_again", root=root)
+    again.create()
+    assert again.spark.table("wh_again.facts").count() == 3
+    again.create(drop=True)
+    assert again.spark.table("wh_again.facts").count() == 3 and again.read("facts").count() == 3
+
+
+def test_full_replace_leaves_no_old_month(spark):
+    wh = Warehouse(spark, "wh_replace", root=tempfile.mkdtemp(prefix="wh-"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.overwrite("facts", spark.createDataFrame([("A", 1, 20060317, 7, 3, 10)], FACTS))
+        wh.overwrite("facts", spark.createDataFrame([("A", 1, 20060418, 7, 3, 11)], FACTS))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.date_id for r in wh.read("facts").collect()] == [20060418]
+
+
+def test_loads_side_by_side_and_stopped_writes(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    wh = Warehouse(spark, "wh_side", root=tempfile.mkdtemp(prefix="wh-"))
+    frames = [spark.createDataFrame([("A", n, 20060317 + 100 * (n % 3), 7, 3, n)], FACTS) for n in range(6)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda _: wh.create(), range(6)))
+        returned = list(pool.map(lambda df: [r.weather_id for r in wh.append("facts", df).collect()], frames))
+    assert returned == [[n] for n in range(6)]
+    assert sorted(r.weather_id for r in wh.read("facts").collect()) == list(range(6))
+    # A merge that stops after writing its rows, or with its version file still empty, changes nothing.
+    wh._stored("facts", wh._writer("facts", frames[0]))
+    number = wh._latest("facts")[0]
+    fs, target = wh._files(f"{wh.path('facts')}/_versions/{number + 1:09d}.json")
+    fs.create(target, False).close()
+    assert wh.read("facts").count() == 6
+    wh.overwrite_partitions("facts", frames[1])
+    assert sorted(r.weather_id for r in wh.read("facts").collect()) == [0, 1, 2, 3, 5]
