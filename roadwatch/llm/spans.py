@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,9 +29,12 @@ def in_order(spans: Iterable[Span], kinds: Sequence[str]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], kinds.index(span[0]), span[2]))
 
 
-def apart(found: Iterable[Span], taken: Sequence[Span]) -> list[Span]:
+def apart(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """The found spans that overlap none of the taken ones."""
-    return [span for span in found if not any(span[1] < end and start < span[2] for _, start, end, _ in taken)]
+    ranges = sorted((start, end) for _, start, end, _ in taken)
+    starts = [start for start, _ in ranges]
+    furthest = [-1, *accumulate((end for _, end in ranges), max)]
+    return [span for span in found if furthest[bisect_left(starts, span[2])] <= span[1]]
 
 
 def written(spans: Column) -> Column:
