@@ -10,7 +10,8 @@ orphan reports), and a fact counts once per matching authority row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ class Star:
         )
         return self.facts.join(auth, "local_authority_ons_code")
 
+    def of_types(self, types: Sequence[int] | None) -> Star:
+        """The same warehouse with only the facts of the given vehicle types
+        (all with None)."""
+        return self if types is None else replace(self, facts=self.facts.where(F.col("vehicle_type_id").isin(list(types))))
+
     def with_dates(self, df: DataFrame) -> DataFrame:
         dates = F.broadcast(self.dates.select(F.col("id").alias("date_id"), "year", "month", "day"))
         return df.join(dates, "date_id")
@@ -97,8 +103,7 @@ def traffic_by_region_year_selected(star: Star, types: list[int] | None = None)
     out the motor total so that no vehicle counts twice).  The type filter
     is applied to the facts before the joins."""
     types = types if types is not None else [t for t, _ in VEHICLE_TYPES if t != MOTOR_TOTAL_TYPE_ID]
-    facts = star.facts.where(F.col("vehicle_type_id").isin(types))
-    sub = Star(facts, star.authorities, star.dates, star.vehicle_types, star.weathers)
+    sub = star.of_types(types)
     df = sub.with_dates(sub.facts_with_authority())
     return df.groupBy("region_name", F.col("year").cast("int").alias("year")).agg(
         F.sum("count").cast("long").alias("total_count")
@@ -116,8 +121,7 @@ def pivot_columns(df: DataFrame, keys: list[str], pivot: str, value: str, values
 def top_authorities(star: Star, n: int = 3) -> DataFrame:
     """The ``n`` authorities with most motor traffic per region and year,
     ties by code.  Ranking runs on the per-authority sums, a small table."""
-    facts = star.facts.where(F.col("vehicle_type_id") == MOTOR_TOTAL_TYPE_ID)
-    sub = Star(facts, star.authorities, star.dates, star.vehicle_types, star.weathers)
+    sub = star.of_types([MOTOR_TOTAL_TYPE_ID])
     df = sub.with_dates(sub.facts_with_authority())
     sums = df.groupBy("region_name", "year", "local_authority_ons_code").agg(
         F.sum("count").cast("long").alias("total_count")

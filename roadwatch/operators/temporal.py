@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.joins import broadcast_if_small
+from roadwatch.operators.ordering import in_ranges, with_total_before
 
 HOUR = 3600
 DAY = 86400
@@ -304,49 +305,71 @@ def match_interior(
     return out
 
 
-def file_order_intervals(reports: DataFrame, bin_width: int = 100_000) -> DataFrame:
+def _with_adjacent_lines(lines: DataFrame) -> DataFrame:
+    """Adds the log lines just before and after each (``prev``, ``next``).
+    The log is cut into ranges of lines; only the first and last line of each
+    range meet those of the other ranges."""
+    line = F.struct("line_no", "authority", "t")
+    ranged = in_ranges(lines, "line_no")
+    ends = ranged.groupBy("range_id").agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    by_range, inside = Window.orderBy("range_id"), Window.partitionBy("range_id").orderBy("line_no")
+    borders = ends.select(
+        "range_id", F.lag("last").over(by_range).alias("_before"), F.lead("first").over(by_range).alias("_after")
+    )
+    return (
+        ranged.select("*", F.lag(line).over(inside).alias("prev"), F.lead(line).over(inside).alias("next"))
+        .join(borders, "range_id")
+        .select(*lines.columns, F.coalesce("prev", "_before").alias("prev"), F.coalesce("next", "_after").alias("next"))
+    )
+
+
+def file_order_intervals(reports: DataFrame) -> DataFrame:
     """Validity intervals of the literal file-order rule.
 
     Reports (every valid line, not de-duplicated) are taken in ``line_no``
     order; a report is usable when the reports just before and after it in
     that order have the same authority and other times.  Its interval runs
     from the millisecond midpoint with the one before to the midpoint with
-    the one after, and may be empty, inverted or overlap others.  The
-    neighbours come from :func:`asof_neighbours` over line numbers, binned,
-    so no single task sees the whole log.
+    the one after, and may be empty, inverted or overlap others.
     """
-    lines = reports.select("line_no", "authority", "t", "weather", F.col("t").alias("rt"))
-    nb = asof_neighbours(
-        lines,
-        lines,
-        [],
-        "line_no",
-        ["authority", "rt"],
-        prev_inclusive=False,
-        next_inclusive=False,
-        bin_width=bin_width,
-    )
     usable = (
         (F.col("prev.authority") == F.col("authority"))
         & (F.col("next.authority") == F.col("authority"))
-        & (F.col("prev.rt") != F.col("t"))
-        & (F.col("next.rt") != F.col("t"))
+        & (F.col("prev.t") != F.col("t"))
+        & (F.col("next.t") != F.col("t"))
     )
-    return nb.where(F.coalesce(usable, F.lit(False))).select(
+    return _with_adjacent_lines(reports.select("line_no", "authority", "t", "weather")).where(usable).select(
         "line_no",
         "authority",
         "t",
         "weather",
-        _midpoint_ms(F.col("prev.rt"), F.col("t")).alias("from_ms"),
-        _midpoint_ms(F.col("t"), F.col("next.rt")).alias("to_ms"),
+        _midpoint_ms(F.col("prev.t"), F.col("t")).alias("from_ms"),
+        _midpoint_ms(F.col("t"), F.col("next.t")).alias("to_ms"),
     )
 
 
+def intervals_holding(slots: DataFrame, intervals: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """How many intervals (``from_ms`` until before ``to_ms``) with a slot's
+    ``keys`` hold its time ``t``, as ``(*keys, t, name)``.
+
+    Every start counts 1 and every end -1, so the running sum over time is the
+    answer: intervals of any length, and any number of them, cost two rows each.
+    """
+    start = F.struct(F.col("from_ms").alias("at"), F.lit(1).alias("step"), F.lit(False).alias("slot"))
+    end = F.struct(F.col("to_ms").alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("slot"))
+    steps = intervals.where("from_ms < to_ms").select(*keys, F.inline(F.array(start, end)))
+    asked = slots.select(*keys, (F.col("t") * 1000).alias("at"), F.lit(0).alias("step"), F.lit(True).alias("slot"))
+    moments = steps.unionByName(asked).groupBy(*keys, "at").agg(F.sum("step").alias("step"), F.max("slot").alias("slot"))
+    ranged = with_total_before(in_ranges(moments, *keys, "at"), F.sum("step"), "_before", *keys)
+    inside = F.sum("step").over(Window.partitionBy("range_id", *keys).orderBy("at"))
+    counted = ranged.withColumn(name, F.col("_before") + inside).where("slot")
+    return counted.select(*keys, F.floor(F.col("at") / 1000).alias("t"), name)
+
+
 def match_file_order(
     slots: DataFrame,
     reports: DataFrame,
     max_gap_seconds: int = NEAREST_LIMIT_SECONDS,
-    bin_width: int = 100_000,
 ) -> DataFrame:
     """Every ``(slot, report)`` pair where a usable file-order interval holds
     the slot and the report is strictly under ``max_gap_seconds`` away.
@@ -355,7 +378,7 @@ def match_file_order(
     limit, expands into the at most ``2 * max_gap / 1h`` hours it can hold,
     which then meet the slots in an equi-join on ``(authority, t)``.
     """
-    iv = file_order_intervals(reports, bin_width=bin_width)
+    iv = file_order_intervals(reports)
     lo_ms = F.greatest(F.col("from_ms"), (F.col("t") - max_gap_seconds) * 1000 + 1)
     hi_ms = F.least(F.col("to_ms"), (F.col("t") + max_gap_seconds) * 1000)
     first_h = F.ceil(lo_ms / (HOUR * 1000)).cast("long")

@@ -22,9 +22,10 @@ TYPE_NAMES = [name for _, name in VEHICLE_TYPES]
 
 
 @common.job
-def traffic_by_decade_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total traffic by decade (2000, 2010) and hour, all seven types."""
-    return A.traffic_by_decade_hour(common.star(spark, data_dir))
+def traffic_by_decade_hour(spark: SparkSession, data_dir: str, types: list[int] | None = None) -> DataFrame:
+    """Total traffic by decade (2000, 2010) and hour, over all seven vehicle
+    types or the given ones."""
+    return A.traffic_by_decade_hour(common.star(spark, data_dir).of_types(types))
 
 
 @common.job
@@ -40,9 +41,10 @@ def vehicle_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @common.job
-def weather_share_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather's share of a vehicle type's traffic."""
-    return A.weather_share(common.star(spark, data_dir))
+def weather_share_by_vehicle_type(spark: SparkSession, data_dir: str, types: list[int] | None = None) -> DataFrame:
+    """Each weather's share of a vehicle type's traffic, for all types or the
+    given ones."""
+    return A.weather_share(common.star(spark, data_dir).of_types(types))
 
 
 @common.job

@@ -81,24 +81,29 @@ def load_facts_unbounded_append(spark: SparkSession, data_dir: str) -> DataFrame
     return Warehouse(spark).append("facts", common.facts(spark, data_dir, max_gap_seconds=None))
 
 
-@common.job
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fills all five tables in one run, weathers before facts, and returns
-    ``(table_name, row_count)`` for each."""
+def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Fills all five tables, weathers before facts, and returns each as this
+    run stored it."""
     wh = Warehouse(spark)
     wh.create()
     weathers = load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    loaded = {
+    return {
         "weathers": weathers,
         "facts": wh.overwrite("facts", common.facts(spark, data_dir)),
         "dates": load_dates_dim(spark),
         "vehicle_types": load_vehicle_types_dim(spark),
         "authorities": load_authorities_dim(spark, data_dir),
     }
+
+
+@common.job
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills all five tables in one run and returns ``(table_name,
+    row_count)`` for each."""
     counts = None
-    for name, rows in loaded.items():
+    for name, rows in store_tables(spark, data_dir).items():
         one = rows.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )

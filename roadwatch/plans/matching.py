@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.config import materialize
 from roadwatch.functions.keys import epoch_seconds_to_ts
+from roadwatch.operators.counts import slot_type_sums
 from roadwatch.operators.temporal import (
     classify_nearest,
+    file_order_intervals,
+    intervals_holding,
     match_closest,
     match_file_order,
     match_interior,
@@ -98,3 +102,45 @@ def weather_coverage_by_authority(spark: SparkSession, data_dir: str) -> DataFra
     ).select(
         "authority", "n_slots", "n_matched", (F.col("n_matched") / F.col("n_slots")).alias("coverage")
     )
+
+
+@common.job
+def older_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each authority's facts gain and lose against the older load, which
+    took neighbouring log lines for neighbours in time and had no distance
+    limit, so that it could store a candidate several times or never.
+
+    All candidates of an authority-hour fare alike, so the older load is not
+    replayed: it is enough to count the reports that it would have tied to the
+    hour, and those among them with the weather of today's match.
+    """
+    slot = ["authority", "t"]
+    values = common.values(spark, data_dir)
+    intervals = materialize(file_order_intervals(common.valid_lines(spark, data_dir)))
+    current = materialize(
+        match_nearest(values.select(*slot), common.reports(spark, data_dir)).select(*slot, F.col("report.weather").alias("weather"))
+    )
+    older = intervals_holding(values, intervals, ["authority"], "older")
+    alike = intervals_holding(current, intervals, ["authority", "weather"], "alike")
+    hours = (
+        slot_type_sums(values, slot)
+        .groupBy(*slot)
+        .agg(F.sum("n_facts").alias("n"), F.sum("count").alias("total"))
+        .join(older, slot)
+        .join(alike, slot, "left")
+    )
+    matched, older_n = F.col("weather").isNotNull(), F.col("older")
+
+    def total(value: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(value)).otherwise(0))
+
+    return hours.groupBy(F.col("authority").alias("local_authority_ons_code")).agg(
+        F.sum("n").alias("candidates"),
+        total("n", matched).alias("current_facts"),
+        total("total", matched).alias("current_total"),
+        F.sum(F.col("n") * older_n).alias("older_facts"),
+        F.sum(F.col("total") * older_n).alias("older_total"),
+        total("n", matched & (older_n == 0)).alias("lost"),
+        total("n", older_n > 1).alias("repeated"),
+        total("n", matched & (older_n > 0) & (F.col("alike") == 0)).alias("weather_changed"),
+    )

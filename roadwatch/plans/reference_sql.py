@@ -573,3 +573,68 @@ UNION ALL SELECT 'facts', count(*) FROM facts
 UNION ALL SELECT 'dates', count(*) FROM dates
 UNION ALL SELECT 'vehicle_types', count(*) FROM vtypes
 UNION ALL SELECT 'authorities', count(*) FROM auth"""
+
+_DISTINCT_COUNTS = COUNTS_CTE.replace("FROM traffic_counts", "FROM (SELECT DISTINCT * FROM traffic_counts)")
+
+WEATHER_EFFECT_ON_TRAFFIC_SQL = _with(_DISTINCT_COUNTS, LINES_CTE, MATCH_CTE, """
+seen AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, count_point_id, direction_of_travel, hour, all_motor_vehicles AS traffic,
+    trim(regexp_replace(lower(rw), '\\s+', ' ', 'g')) AS weather
+  FROM valid JOIN nearest USING (authority, t)
+),
+peers AS (
+  SELECT a.id, a.weather, a.traffic, avg(b.traffic) AS usual
+  FROM seen a JOIN seen b ON a.count_point_id = b.count_point_id AND a.hour = b.hour AND a.weather <> b.weather
+    AND a.direction_of_travel IS NOT DISTINCT FROM b.direction_of_travel
+  GROUP BY ALL
+)
+""") + """
+SELECT weather, count(*) AS n_rows, CAST(sum(traffic) AS BIGINT) AS actual, sum(usual) AS expected,
+  sum(traffic) / nullif(sum(usual), 0) AS effect
+FROM peers GROUP BY weather"""
+
+LIKE_FOR_LIKE_TRAFFIC_INDEX_SQL = _with(_DISTINCT_COUNTS, """
+flows AS (
+  SELECT count_point_id, direction_of_travel, hour, CAST(year(cday) AS INTEGER) AS year, avg(all_motor_vehicles) AS flow,
+    coalesce(nullif(upper(regexp_extract(road_name, '^ *([MABmab])[0-9]', 1)), ''), 'U') AS road_class
+  FROM valid GROUP BY ALL
+),
+yearly AS (
+  SELECT a.road_class, a.year, count(*) AS n_points, sum(b.flow) AS prev_flow, sum(a.flow) AS flow
+  FROM flows a JOIN flows b ON a.count_point_id = b.count_point_id AND a.hour = b.hour AND a.road_class = b.road_class
+    AND a.direction_of_travel IS NOT DISTINCT FROM b.direction_of_travel AND a.year = b.year + 1
+  GROUP BY ALL
+),
+runs AS (SELECT *, year - row_number() OVER (PARTITION BY road_class ORDER BY year) AS run FROM yearly)
+""") + """
+SELECT road_class, year, n_points, prev_flow, flow,
+  CASE WHEN min(prev_flow) OVER so_far > 0 THEN 100 * product(flow / nullif(prev_flow, 0)) OVER so_far END AS traffic_index
+FROM runs WINDOW so_far AS (PARTITION BY road_class, run ORDER BY year)"""
+
+OLDER_LOAD_RECONCILIATION_SQL = ALL + """
+, ordered AS (
+  SELECT line_no, authority, t, weather,
+    lag(authority) OVER l AS pa, lag(t) OVER l AS pt, lead(authority) OVER l AS na, lead(t) OVER l AS nt
+  FROM reports WINDOW l AS (ORDER BY line_no)
+),
+intervals AS (
+  SELECT authority, weather, floor((pt + t) * 500) AS from_ms, floor((t + nt) * 500) AS to_ms
+  FROM ordered WHERE pa = authority AND na = authority AND pt <> t AND nt <> t
+),
+hits AS (
+  SELECT s.authority, s.t, count(*) AS k, count(*) FILTER (WHERE i.weather = n.rw) AS same
+  FROM slots s JOIN intervals i ON s.authority = i.authority AND i.from_ms <= s.t * 1000 AND s.t * 1000 < i.to_ms
+  LEFT JOIN nearest n ON n.authority = s.authority AND n.t = s.t
+  GROUP BY ALL
+),
+c AS (
+  SELECT cand.authority, cand.count, n.rt IS NOT NULL AS current, coalesce(k, 0) AS k, coalesce(same, 0) AS same
+  FROM cand LEFT JOIN nearest n USING (authority, t) LEFT JOIN hits h USING (authority, t)
+)
+SELECT authority AS local_authority_ons_code, count(*) AS candidates,
+  count(*) FILTER (WHERE current) AS current_facts,
+  CAST(coalesce(sum(count) FILTER (WHERE current), 0) AS BIGINT) AS current_total,
+  CAST(sum(k) AS BIGINT) AS older_facts, CAST(sum(k * count) AS BIGINT) AS older_total,
+  count(*) FILTER (WHERE current AND k = 0) AS lost, count(*) FILTER (WHERE k > 1) AS repeated,
+  count(*) FILTER (WHERE current AND k > 0 AND same = 0) AS weather_changed
+FROM c GROUP BY authority"""

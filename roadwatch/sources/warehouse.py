@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
@@ -165,13 +165,15 @@ class Warehouse:
         self._publish(table)
         return self._rows(table, stored)
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> DataFrame:
-        """Replaces only the months present in ``df``; others keep their rows.
+    def overwrite_partitions(self, table: str, df: DataFrame, months: Iterable[int] = ()) -> DataFrame:
+        """Replaces the months present in ``df`` and those in ``months``, which
+        end up empty where ``df`` has no rows of them; others keep their rows.
         Returns ``df`` as stored."""
         if table not in PARTITIONED_TABLES:
             raise ValueError(f"{table} is not partitioned")
         stored = self._stored(table, self._writer(table, df))
-        self._commit(table, lambda version: version | stored)
+        emptied: Version = {f"{PARTITION_COLUMN}={month}": [] for month in months}
+        self._commit(table, lambda version: version | emptied | stored)
         self._publish(table)
         return self._rows(table, stored)
 
