@@ -44,12 +44,9 @@ def weather_dimension(labels: DataFrame) -> DataFrame:
 def authority_dimension(authorities: DataFrame, regions: DataFrame) -> DataFrame:
     """Each authority row joined to the region rows of the same code in the
     same shard.  Authorities without a region in their shard drop out;
-    repeated codes stay repeated.  The region list is a fixed lookup of a
-    dozen rows, so it is broadcast."""
+    repeated codes stay repeated."""
     regions = regions.select("region_ons_code", "region_name", "shard")
-    return authorities.join(
-        F.broadcast(regions), ["shard", "region_ons_code"], "inner"
-    ).select("local_authority_ons_code", "local_authority_name", "region_ons_code", "region_name")
+    return authorities.join(regions, ["shard", "region_ons_code"]).select("local_authority_ons_code", "local_authority_name", "region_ons_code", "region_name")
 
 
 def orphan_authority_rows(authorities: DataFrame, regions: DataFrame) -> DataFrame:
@@ -58,8 +55,8 @@ def orphan_authority_rows(authorities: DataFrame, regions: DataFrame) -> DataFra
     shards) or ``unknown_region`` (region in no shard)."""
     same_shard = regions.select("region_ons_code", "shard").distinct()
     any_shard = regions.select("region_ons_code").distinct().withColumn("_known", F.lit(True))
-    kept = authorities.join(F.broadcast(same_shard), ["region_ons_code", "shard"], "left_anti")
-    return kept.join(F.broadcast(any_shard), "region_ons_code", "left").select(
+    kept = authorities.join(same_shard, ["region_ons_code", "shard"], "left_anti")
+    return kept.join(any_shard, "region_ons_code", "left").select(
         "local_authority_ons_code",
         "local_authority_name",
         "region_ons_code",

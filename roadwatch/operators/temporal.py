@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.joins import broadcast_if_small
 from roadwatch.operators.ordering import in_ranges, with_total_before
 
 HOUR = 3600
@@ -167,11 +166,10 @@ def _midpoint_ms(a_sec: Column, b_sec: Column) -> Column:
 
 def with_report_ends(reports: DataFrame) -> DataFrame:
     """Adds ``is_end``: the report is its authority's first or last.  The
-    per-authority bounds are a small aggregate (one row per authority),
-    broadcast after a size check, so a hot authority's reports are not
-    shuffled into one task."""
+    per-authority bounds have one row per authority; once they are
+    computed, adaptive execution knows their size and chooses the join."""
     bounds = reports.groupBy("authority").agg(F.min("t").alias("_first_t"), F.max("t").alias("_last_t"))
-    return reports.join(broadcast_if_small(bounds), "authority").select(
+    return reports.join(bounds, "authority").select(
         *reports.columns,
         ((F.col("t") == F.col("_first_t")) | (F.col("t") == F.col("_last_t"))).alias("is_end"),
     )

@@ -76,7 +76,7 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
         "_first_mid",
         F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"),
     )
-    return lines.join(F.broadcast(offsets), ["_file", "_start"]).select(
+    return lines.join(offsets, ["_file", "_start"]).select(
         (F.col("_offset") + F.col("_mid") - F.col("_first_mid") + 1).alias("line_no"),
         "value",
     )
