@@ -31,6 +31,8 @@ _CACHED_PIECES = 800_000
 _SHIFT = 32
 _POSITIONS = (1 << _SHIFT) - 1
 _NOTHING = 1 << 60
+#: Children of a node of the segment tree; most pieces are so short that the root is right above the leaves.
+_CHILDREN = 16
 
 
 def _byte_letters() -> dict[str, int]:
@@ -95,45 +97,37 @@ class Codec:
         pairs = len(tokens) - 1
         if pairs < 1:
             return array("i", tokens)
-        leaves = 1 << (pairs - 1).bit_length()
         # A leaf is the pair's shifted rank plus its position, so the least is the leftmost of lowest rank.
-        tree = [_NOTHING] * leaves
-        tree += [_NOTHING if rank is None else rank + i for i, rank in enumerate(map(rank_of, zip(tokens, tokens[1:])))]
-        tree += [_NOTHING] * (2 * leaves - len(tree))
-        for node in range(leaves - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
+        leaves = [_NOTHING if rank is None else rank + i for i, rank in enumerate(map(rank_of, zip(tokens, tokens[1:])))]
+        levels = [leaves]
+        while len(levels[-1]) > _CHILDREN:
+            below = levels[-1]
+            levels.append([min(below[i : i + _CHILDREN]) for i in range(0, len(below), _CHILDREN)])
+        top, inner = levels[-1], list(zip(levels, levels[1:]))
         after, before = list(range(1, pairs + 2)), list(range(-1, pairs))
-        while (least := tree[1]) != _NOTHING:
+        while (least := min(top)) != _NOTHING:
             at = least & _POSITIONS
             gone = after[at]
             end, start = after[gone], before[at]
             tokens[at], tokens[gone] = merged[least >> _SHIFT], -1
             after[at] = end
             # Three leaves change: the merged pair's, that of the pair after it, which is gone, and that of the one before.
-            middle = high = low = leaves + at
-            tree[middle] = _NOTHING
+            leaves[at] = _NOTHING
             if end <= pairs:
                 before[end] = at
-                high = leaves + gone
-                tree[high] = _NOTHING
+                leaves[gone] = _NOTHING
                 rank = rank_of((tokens[at], tokens[end]))
                 if rank is not None:
-                    tree[middle] = rank + at
+                    leaves[at] = rank + at
             if start >= 0:
-                low = leaves + start
                 rank = rank_of((tokens[start], tokens[at]))
-                tree[low] = _NOTHING if rank is None else rank + start
-            while middle > 1:
-                middle, high, low = middle >> 1, high >> 1, low >> 1
-                left, right = tree[2 * middle], tree[2 * middle + 1]
-                tree[middle] = left if left < right else right
-                if high != middle:
-                    left, right = tree[2 * high], tree[2 * high + 1]
-                    tree[high] = left if left < right else right
-                if low != middle:
-                    left, right = tree[2 * low], tree[2 * low + 1]
-                    tree[low] = left if left < right else right
+                leaves[start] = _NOTHING if rank is None else rank + start
+            if inner:
+                changed = {max(start, 0), at, min(gone, pairs - 1)}
+                for below, above in inner:
+                    changed = {place // _CHILDREN for place in changed}
+                    for node in changed:
+                        above[node] = min(below[node * _CHILDREN : (node + 1) * _CHILDREN])
         return array("i", [token for token in tokens if token >= 0])
 
     def encode(self, text: str | None) -> np.ndarray:
