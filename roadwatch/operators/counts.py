@@ -89,6 +89,14 @@ def slot_values(valid: DataFrame) -> DataFrame:
     )
 
 
+def merged_slot_values(parts: DataFrame) -> DataFrame:
+    """Slot values of several loads as one row per slot, the same as
+    :func:`slot_values` gives over the count rows of all of them."""
+    return parts.groupBy("authority", "t").agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(m)))).alias(m) for m in MEASURES]
+    )
+
+
 def explode_slot_values(values: DataFrame, ids: list[str]) -> DataFrame:
     """One row ``(*ids, vehicle_type_id, count)`` per distinct value of each
     measure of each slot row."""

@@ -7,16 +7,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import checkpoint_dir
+from roadwatch.config import materialize
 from roadwatch.functions.keys import epoch_seconds_to_ts
-from roadwatch.operators.counts import count_slots, prepare_count_rows
+from roadwatch.operators.counts import count_slots, slot_values
 from roadwatch.operators.facts import build_facts
-from roadwatch.operators.merge import revised_facts
+from roadwatch.operators.merge import facts_of_months, touched_months
 from roadwatch.operators.reports import dedupe_reports
 from roadwatch.operators.temporal import match_nearest
 from roadwatch.plans import common
 from roadwatch.plans.loads import load_weathers_dim
-from roadwatch.sources.tables import read_source
 from roadwatch.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2012, 1, 1, tzinfo=timezone.utc)
@@ -33,27 +32,23 @@ def facts_incremental_merge(
     """Loads facts from the rows received up to ``cutoff``, then merges the
     rows received later into the same table, rewriting only the months they
     touch.  The merged table equals a full load over all rows."""
-    checkpoint_dir(spark)
     wh = Warehouse(spark)
-    cut = _cutoff_column(cutoff)
-    counts = prepare_count_rows(read_source(spark, data_dir, "traffic_counts")).where(F.col("valid"))
+    late = F.col("received_at") > _cutoff_column(cutoff)
+    counts = common.valid_counts(spark, data_dir)
     parsed = common.parsed_log(spark, data_dir).where(F.col("reason").isNull())
-    lines = parsed.where(F.col("received_at") <= cut).select("line_no", "authority", "t", "weather")
-    late_lines = parsed.where(F.col("received_at") > cut).select("line_no", "authority", "t", "weather")
 
     load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    early = counts.where(F.col("received_at") <= cut)
-    first = wh.overwrite("facts", build_facts(early, dedupe_reports(lines)))
+    early_values = materialize(slot_values(counts.where(~late)))
+    first = wh.overwrite("facts", build_facts(None, dedupe_reports(parsed.where(~late)), values=early_values))
 
-    all_reports = dedupe_reports(lines.unionByName(late_lines))
-    months = wh.overwrite_partitions(
-        "facts", revised_facts(first, counts, counts.where(F.col("received_at") > cut), all_reports, late_lines)
+    late_values = materialize(slot_values(counts.where(late)))
+    months = touched_months(late_values, parsed.where(late))
+    merged = wh.overwrite_partitions(
+        "facts", facts_of_months(early_values.unionByName(late_values), parsed, months), months
     )
-    month = (F.col("date_id") / 100).cast("int").alias("month")
-    rewritten = months.select(month).distinct()
-    return first.withColumn("month", month).join(rewritten, "month", "left_anti").drop("month").unionByName(months)
+    return first.where(~(F.col("date_id") / 100).cast("int").isin(months)).unionByName(merged)
 
 
 @common.job
