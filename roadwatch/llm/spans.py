@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
@@ -37,6 +37,23 @@ def apart(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     return [span for span in found if furthest[bisect_left(starts, span[2])] <= span[1]]
 
 
+def without(found: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
+    """What is left of the found spans where the taken ones are cut out."""
+    ranges = sorted((start, end) for _, start, end, _ in taken)
+    furthest = [*accumulate((end for _, end in ranges), max)]
+    left = []
+    for kind, start, end, added in found:
+        at = bisect_right(furthest, start)
+        while at < len(ranges) and ranges[at][0] < end:
+            if start < ranges[at][0]:
+                left.append((kind, start, ranges[at][0], added))
+            start = max(start, ranges[at][1])
+            at += 1
+        if start < end:
+            left.append((kind, start, end, added))
+    return left
+
+
 def written(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(
