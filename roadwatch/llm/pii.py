@@ -8,7 +8,7 @@ country code.  It is trained from a small labelled table.  Shapes and Viterbi
 paths are computed with numpy for many sentences at once.
 
 A null text is scanned like an empty one.  Spans of patterns always stay; the
-field only adds spans that overlap none of them.
+field adds what it finds in the words, or parts of words, beside them.
 """
 
 from __future__ import annotations
@@ -101,9 +101,10 @@ class Words:
     first: np.ndarray
 
 
-def words_of(text: str) -> Words:
-    """Cuts a text at white space.  A sentence ends with a line or with a
-    word that ends in a full stop, exclamation or question mark."""
+def words_of(text: str, cuts: Sequence[int] = ()) -> Words:
+    """Cuts a text at white space, and at the places ``cuts`` where letters or
+    digits of one word are on both sides.  A sentence ends with a line or with
+    a word that ends in a full stop, exclamation or question mark."""
     code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     kind = _CLASS[np.minimum(code, 128)]
     inside = np.concatenate([[False], kind != _SPACE, [False]])
@@ -111,12 +112,20 @@ def words_of(text: str) -> Words:
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return Words(start, end, np.empty((0, len(_SIZES)), np.int64), np.empty(0, bool))
+    solid = (kind == _DIGIT) | (kind == _LETTER)
+    if len(cuts):
+        places = np.unique(np.asarray(cuts))
+        word = np.searchsorted(start, places, side="right") - 1
+        before = np.concatenate([[0], np.cumsum(solid, dtype=np.int32)])
+        # Between neighbouring cuts, too, there must be a letter or digit.
+        last = np.maximum(start[word], np.where(np.diff(word, prepend=-1) == 0, np.roll(places, 1), 0))
+        parted = (word >= 0) & (places < end[word]) & (before[places] > before[last]) & (before[end[word]] > before[places])
+        start, end = np.sort(np.concatenate([start, places[parted]])), np.sort(np.concatenate([end, places[parted]]))
     lines = np.concatenate([[0], np.cumsum(code == 10, dtype=np.int32)])
     closing = np.isin(code[end - 1], [ord(c) for c in ".!?"])
-    first = np.concatenate([[True], closing[:-1] | (lines[start[1:]] > lines[end[:-1]])])
+    first = np.concatenate([[True], (closing[:-1] & (start[1:] > end[:-1])) | (lines[start[1:]] > lines[end[:-1]])])
     # Marks around a word are not part of it, but an opening bracket or plus sign is.
     at = np.arange(len(kind), dtype=np.int32)
-    solid = (kind == _DIGIT) | (kind == _LETTER)
     last = np.maximum.accumulate(np.where(solid, at, -1))[end - 1]
     opening = solid | (kind == _PLUS) | (code == ord("("))
     begin = np.minimum.accumulate(np.where(opening, at, len(kind))[::-1])[::-1][start]
@@ -286,15 +295,20 @@ def train(sentences: DataFrame, penalty: float = 0.05) -> Field:
 # Scanning -------------------------------------------------------------
 
 
-def field_spans(field: Field, texts: Sequence[str]) -> list[list[Span]]:
-    """What the field finds in each text.  Neighbouring words of one label and
-    sentence are one span."""
+def field_spans(field: Field, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
+    """What the field finds in each text beside the spans ``taken`` there.
+    Neighbouring words of one label and sentence are one span."""
     joined, offsets = "\n".join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
     found: list[list[Span]] = [[] for _ in texts]
-    words = words_of(joined)
+    ranges = [(offset + start, offset + end) for offset, spans in zip(offsets.tolist(), taken) for _, start, end, _ in spans]
+    begins, ends = np.array(ranges, np.int64).reshape(-1, 2).T
+    words = words_of(joined, np.concatenate([begins, ends]))
     if not len(words.start):
         return found
     labels = field.decode(words)
+    # A word is free if as many taken spans have ended before it as begin before its end.
+    free = np.searchsorted(np.sort(ends), words.start, side="right") == np.searchsorted(np.sort(begins), words.end, side="left")
+    labels = np.where(free, labels, 0)
     opens = (labels > 0) & np.concatenate([[True], (labels[1:] != labels[:-1]) | words.first[1:]])
     closes = (labels > 0) & np.concatenate([(labels[1:] != labels[:-1]) | words.first[1:], [True]])
     start, end, label = words.start[opens], words.end[closes], labels[opens]
@@ -311,8 +325,8 @@ def scan(field: Field, texts: Sequence[str | None], together: int = 1_000_000) -
     size = 0
 
     def scanned() -> Iterator[list[Span]]:
-        for text, more in zip(group, field_spans(field, group), strict=True):
-            exact = pattern_spans(text)
+        taken = [pattern_spans(text) for text in group]
+        for exact, more in zip(taken, field_spans(field, group, taken), strict=True):
             yield in_order(exact + apart(more, exact), KINDS)
 
     for text in texts:
