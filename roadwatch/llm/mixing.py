@@ -8,7 +8,8 @@ so copies differ by at most one between documents, and as neighbours in the
 line are alike in size, the words taken come close to the target.
 
 The line of a source may be spread over any number of tasks.  A null text has
-size 0, and a null source is a source.  Only Spark's own functions are used.
+size 0, and a null source is a source.  Nothing is taken of a source without
+words.  Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def copies(
     place = F.col("before") + F.row_number().over(inside)
     # A fraction with few binary digits, so that sums with whole numbers are exact.
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 16)) / (1 << 16)
-    each = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     crossed = F.floor(offset + F.col("place") * each) - F.floor(offset + (F.col("place") - 1) * each)
     return (
         placed.withColumn("place", place)

@@ -13,7 +13,7 @@ LONG = "many words in one line " * 20_000
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Null and empty texts, white space only, a very long text, repeated rows
-    and texts, null sources and a null id."""
+    and texts, null sources, a source without words and a null id."""
     rows = [
         (1, None, None, None, None),
         (2, "", "en", "a", 0),
@@ -24,6 +24,7 @@ def odd_documents(spark):
         (7, "One two three four five", "en", "a", 23),
         (7, "One two three four five", "en", "a", 23),
         (8, "word", "en", None, 4),
+        (9, " ", "en", "no words", 1),
         (None, "no id here at all", None, "c", 17),
     ]
     return spark.createDataFrame(rows, SCHEMA)

@@ -126,7 +126,7 @@ def test_fingerprints_of_edits(spark, corpus):
 def test_fingerprints_of_odd_and_empty_tables(spark, odd_corpus, empty_corpus):
     rows = jobs.fingerprint_edits(spark, odd_corpus).collect()
     # The rows of id 7 are two, and so are their matches with the rows before them.
-    assert Counter(r.doc_id for r in rows) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 1}
+    assert Counter(r.doc_id for r in rows) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2, 8: 1, 9: 1}
     assert jobs.fingerprint_edits(spark, empty_corpus).count() == 0
 
 
@@ -177,6 +177,12 @@ def test_mix_comes_to_its_targets(spark, corpus):
     assert sorted(rows) == sorted(jobs.mix_sources(spark, corpus).collect())
 
 
+def test_a_source_without_words_gives_nothing_to_the_mix(spark, odd_corpus):
+    found = {r.doc_id: (r.source_size, r.target, r.copies) for r in jobs.mix_sources(spark, odd_corpus).collect()}
+    assert found[9] == (0, 0.0, 0)
+    assert found[4][2] > 0
+
+
 def components(ids: list[int], links) -> dict[int, int]:
     least = {i: i for i in ids}
     changed = True
