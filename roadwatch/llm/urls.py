@@ -5,14 +5,16 @@ as whole words, that is with no letter or digit on either side.  A strict term
 alone reaches the limit, soft terms do so together, so two different ones are
 needed.  Rules for hosts and paths are looked at first and win.
 
-A null URL, or one without ``://``, has an empty host and path, fits no rule
-and is allowed.
+The whole URL is searched, with its query and fragment, after percent signs
+are decoded.  A null URL, or one without ``://``, has an empty host and path and
+fits no rule; its terms alone decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -65,7 +67,8 @@ def fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 
 def weight(address: Column, vocabulary: Mapping[str, int] = VOCABULARY) -> Column:
-    """The summed weight of the distinct vocabulary terms in an address."""
+    """The summed weight of the distinct vocabulary terms in an address,
+    wherever they are in it."""
     terms = dict(vocabulary)
 
     @F.arrow_udf("int")
@@ -83,7 +86,7 @@ def weight(address: Column, vocabulary: Mapping[str, int] = VOCABULARY) -> Colum
                     found.add(term)
             return sum(terms[term] for term in found)
 
-        return pa.array([total((one.as_py() or "").lower()) for one in addresses], pa.int32())
+        return pa.array([total(unquote(one.as_py() or "").lower()) for one in addresses], pa.int32())
 
     return weighed(address)
 

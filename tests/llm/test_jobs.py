@@ -148,6 +148,21 @@ def test_url_rules(spark, corpus):
         assert best is None or row.verdict == rules[best]
 
 
+def test_url_terms_are_found_everywhere(spark, tmp_path):
+    urls = {
+        "https://example.com/go?to=casino-poker": "block",
+        "https://example.com/go?to=https%3A%2F%2Fcasino.example": "block",
+        "https://example.com/#xxx": "block",
+        "casino.example/xxx": "block",
+        "https://example.com/go?to=weather": "allow",
+        "example.com/weather": "allow",
+    }
+    rows = [(n, url) for n, url in enumerate(urls)]
+    spark.createDataFrame(rows, "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.verdict for r in jobs.filter_urls(spark, str(tmp_path)).collect()}
+    assert found == dict(enumerate(urls.values()))
+
+
 def test_mix_comes_to_its_targets(spark, corpus):
     documents = jobs.read(spark, corpus, "documents").collect()
     size = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in documents}
