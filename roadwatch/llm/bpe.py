@@ -35,7 +35,7 @@ _NOTHING = 1 << 60
 _CHILDREN = 16
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in vocabulary files: printable bytes
     for themselves, the others in order from code point 256."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -63,7 +63,7 @@ class Codec:
     """Encodes texts to token ids and back."""
 
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]], added: dict[str, int]):
-        letters = _byte_letters()
+        letters = byte_letters()
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if token not in added}
         self.bytes_of |= {i: token.encode("utf-8") for token, i in added.items()}
         self.first = [0] * 256

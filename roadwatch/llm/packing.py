@@ -12,15 +12,20 @@ counts only; the tokens themselves move once, to where they are cut.
 
 from __future__ import annotations
 
+import json
+import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadwatch.config import materialize
+from roadwatch.llm.bpe import byte_letters
 from roadwatch.operators.ordering import in_ranges, with_total_before
 
 #: Buckets that token counts are hashed to, and dimensions that they are projected to.
@@ -28,26 +33,53 @@ BUCKETS, DIMENSIONS = 4096, 4
 #: Steps of each dimension, as a power of two; the position on the curve has 60 bits.
 BITS = 15
 _CACHED_WORDS = 300_000
-_PIECES = "document bigint, start bigint, ids array<int>, document_tokens bigint, sequence bigint, offset bigint"
+#: The first code point after the precomposed Latin letters of European languages.
+_BEYOND_LATIN = "\u0180"
+_PIECES = "document bigint, start bigint, ids array<int>, checksum bigint, document_tokens bigint, sequence bigint, offset bigint"
 
 
 class WordTokenizer(dict):
-    """Encodes texts with a tokenizer that drops white space and never joins
-    what it separates, so words can be encoded one by one and remembered, up to
-    a bound.  Keys are words in UTF-8, values their ids as 32-bit numbers."""
+    """Encodes texts with a tokenizer that ignores case, drops white space and
+    never joins what it separates.  So words can be encoded one by one and
+    remembered, up to a bound.  Keys are words in UTF-8, values their ids as
+    32-bit numbers.
+
+    Words of Latin letters are cut into pieces here, by the pattern in the
+    tokenizer's definition, and only new pieces go to its merge table.  Others,
+    whose normal form is less plain, go through the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        content = json.loads(definition)
+        self.cut = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        special = b"|".join(regex.escape(token["content"].encode()) for token in content["added_tokens"])
+        self.special = regex.compile(special or b"(?!)").search
 
     def __reduce__(self):
         return WordTokenizer, (self.definition,)
 
+    def whole(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def merged(self, letters: str) -> bytes:
+        return array("i", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        found = np.array(ids, np.int32).tobytes()
+        text = word.decode("utf-8")
+        if word.isalpha():
+            found = self.merged(text)
+        elif max(text) >= _BEYOND_LATIN or not text.isprintable():
+            found = self.whole(text)
+        elif len(pieces := self.cut(text.lower())) > 1:
+            found = b"".join([self[piece.encode("utf-8")] for piece in pieces])
+        else:
+            found = self.merged("".join(map(self.letters.__getitem__, pieces[0].encode("utf-8"))))
         if len(word) <= 64:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -56,7 +88,10 @@ class WordTokenizer(dict):
 
     def encode(self, text: bytes) -> np.ndarray:
         """Token ids of a text in UTF-8."""
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.int32)
+        if self.special(text):
+            return np.frombuffer(self.whole(text.decode("utf-8")), np.int32)
+        # Lower case for A to Z only; the other letters' follows with the word.
+        return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), np.int32)
 
 
 def place(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
@@ -93,26 +128,27 @@ def curve_positions(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def encoded(documents: DataFrame, document: str, text: str, definition: str, end: int) -> DataFrame:
     """One row per document: ``row``, a number of its own, ``document``, its
-    ``ids`` with ``end`` after them, and its ``place``.  Staged."""
+    ``ids`` with ``end`` after them, how many (``tokens``), and its ``place``.
+    Staged."""
     shared = documents.sparkSession.sparkContext.broadcast(WordTokenizer(definition))
-    projection = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS))
+    projection, last = np.random.default_rng(0).standard_normal((BUCKETS, DIMENSIONS)), np.array([end], np.int32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (one.as_py() for one in batch["text"].cast(pa.binary()))
             ids = [shared.value.encode(one or b"") for one in texts]
             ends = np.cumsum([0, *(len(one) + 1 for one in ids)], dtype=np.int32)
-            joined = np.concatenate([np.empty(0, np.int32), *(part for one in ids for part in (one, [end]))])
+            joined = np.concatenate([np.empty(0, np.int32), *(part for one in ids for part in (one, last))])
             columns = [
                 batch["document"],
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(joined.astype(np.int32))),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(joined)),
                 pa.array([place(one, projection).tolist() for one in ids], pa.list_(pa.float64())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["document", "ids", "place"])
 
     given = documents.select(F.col(document).cast("bigint").alias("document"), F.col(text).alias("text"))
     rows = given.mapInArrow(encode, "document bigint, ids array<int>, place array<double>")
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    return materialize(rows.withColumns({"row": F.monotonically_increasing_id(), "tokens": F.size("ids").cast("bigint")}))
 
 
 def curve_position(places: DataFrame) -> Column:
@@ -147,10 +183,13 @@ def cut(length: int):
             stop = np.minimum((sequence + 1) * length - first[row], tokens[row])
             # The pieces follow one another just as the tokens do, so only the borders are new.
             ends = np.concatenate([[0], np.cumsum(stop - start)]).astype(np.int32)
+            ids = batch["ids"].flatten()
+            numbers = ids.to_numpy().astype("<i4", copy=False)
             columns = {
                 "document": batch["document"].take(pa.array(row)),
                 "start": pa.array(start),
-                "ids": pa.ListArray.from_arrays(pa.array(ends), batch["ids"].flatten()),
+                "ids": pa.ListArray.from_arrays(pa.array(ends), ids),
+                "checksum": pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(ends, ends[1:])], pa.int64()),
                 "document_tokens": pa.array(tokens[row]),
                 "sequence": pa.array(sequence),
                 "offset": pa.array(first[row] + start - sequence * length),
@@ -164,8 +203,9 @@ def pack(
     spark: SparkSession, documents: DataFrame, tokenizer: str, document: str = "doc_id", text: str = "text", length: int = 2048, end: int = 1
 ) -> DataFrame:
     """One row per piece of a document in a sequence: ``document``, ``start``
-    (tokens of the document before it), ``ids``, ``document_tokens``,
-    ``sequence`` and ``offset`` (tokens of the sequence before it).
+    (tokens of the document before it), ``ids``, ``checksum`` (CRC-32 of the ids
+    as little-endian 32-bit numbers), ``document_tokens``, ``sequence`` and
+    ``offset`` (tokens of the sequence before it).
 
     ``tokenizer`` is the path of a tokenizer file as ``WordTokenizer`` takes it,
     read by the driver.  ``end`` follows every document, so null and empty texts
@@ -173,9 +213,10 @@ def pack(
     """
     with open(tokenizer, encoding="utf-8") as file:
         staged = encoded(documents, document, text, file.read(), end)
-    slim = staged.select("document", "row", F.size("ids").cast("bigint").alias("tokens"), curve_position(staged).alias("position"))
+    slim = staged.select("document", "row", "tokens", curve_position(staged).alias("position"))
     ranged = in_ranges(slim, "position", "document", "row")
     earlier = Window.partitionBy("range_id").orderBy("position", "document", "row").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
     placed = with_total_before(ranged, F.sum("tokens"), "before").select("row", (F.col("before") + inside).alias("first"))
-    return staged.join(placed, "row").select("document", "ids", "first").mapInArrow(cut(length), _PIECES)
+    # Without sorting the tokens: the other side has two numbers a row.
+    return staged.join(placed.hint("shuffle_hash"), "row").select("document", "ids", "first").mapInArrow(cut(length), _PIECES)
