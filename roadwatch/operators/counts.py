@@ -74,9 +74,10 @@ def count_slots(valid: DataFrame) -> DataFrame:
     return valid.select("authority", "t").distinct()
 
 
-def slot_values(valid: DataFrame) -> DataFrame:
+def slot_values(valid: DataFrame, *also: str) -> DataFrame:
     """Per counted authority-hour ``(authority, t)``, the sorted distinct
-    values of each of the seven measures (one array column per measure).
+    values of each of the seven measures (one array column per measure);
+    with further columns, per hour and value of these.
 
     This is the fact grain folded by slot: the facts of a slot are exactly
     its (vehicle type, value) pairs.  One aggregation keyed by the slot,
@@ -84,7 +85,7 @@ def slot_values(valid: DataFrame) -> DataFrame:
     unpivoted rows; a slot's sets are bounded by the number of distinct
     values, however many sites or repeats feed it.
     """
-    return valid.groupBy("authority", "t").agg(
+    return valid.groupBy("authority", "t", *also).agg(
         *[F.array_sort(F.collect_set(m)).alias(m) for m in MEASURES]
     )
 

@@ -4,8 +4,11 @@ Every write goes to a folder of its own under its table, and only then a small
 version file names the folders that make up the table from there on.  So a
 write that stops half-way changes nothing, loads that run side by side do not
 touch each other's files, and what a load returns are the rows it wrote.  Rows
-are aligned with the table by name, never by position.  Folders of earlier
-versions stay until someone removes them.
+are aligned with the table by name, never by position.
+
+A version file appears under its number complete or not at all, and only if no
+other writer has taken the number; a writer who comes second builds on what the
+first one left.  Earlier versions can be read until ``expire`` gives them up.
 
 The facts table is partitioned by month (``month_id`` = ``date_id div 100``),
 and its versions name the folders of each month, so an incremental merge
@@ -18,6 +21,7 @@ them in a new session.
 from __future__ import annotations
 
 import json
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable
@@ -38,6 +42,9 @@ PARTITIONED_TABLES = {"facts"}
 #: Replacing a view drops it first, so loads of one session take turns at the catalog.
 _CATALOG_LOCK = threading.Lock()
 
+#: Folders that this process has written; ``expire`` deletes no others.
+_WRITTEN: set[str] = set()
+
 #: The folders of a table, by month for a partitioned one and under "" otherwise.
 Version = dict[str, list[str]]
 
@@ -66,47 +73,138 @@ class Warehouse:
         fs, target = self._files(path)
         return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
 
+    def _version_path(self, table: str, number: int, ending: str = "json") -> str:
+        return f"{self.path(table)}/_versions/{number:09d}.{ending}"
+
+    def _numbers(self, table: str, ending: str = "json") -> list[int]:
+        names = self._names(f"{self.path(table)}/_versions")
+        return [int(name.split(".")[0]) for name in names if name.endswith(f".{ending}")]
+
+    def _content(self, table: str, number: int) -> Version | None:
+        fs, target = self._files(self._version_path(table, number))
+        stream = fs.open(target)
+        try:
+            content = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        # An empty file belongs to a writer that stopped; such a version never came to be.
+        return json.loads(content) if content.endswith("}") else None
+
     def _latest(self, table: str) -> tuple[int, Version]:
-        """Number and content of the newest complete version; 0 and nothing
-        for a table never written."""
-        names = [n for n in self._names(f"{self.path(table)}/_versions") if n.endswith(".json")]
-        newest = int(names[-1].removesuffix(".json")) if names else 0
-        for name in reversed(names):
-            fs, target = self._files(f"{self.path(table)}/_versions/{name}")
-            stream = fs.open(target)
+        """The highest version number taken, and the content of the newest
+        complete version; 0 and nothing for a table never written."""
+        numbers = self._numbers(table)
+        for number in reversed(numbers):
+            version = self._content(table, number)
+            if version is not None:
+                return numbers[-1], version
+        return max(numbers, default=0), {}
+
+    def _claim(self, path: str, content: str) -> bool:
+        """Puts a complete file at ``path`` in one step, unless there is one:
+        then it returns False.  This rests on a rename (on local disks a link)
+        that the file system refuses when the name is taken."""
+        fs, target = self._files(path)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        if fs.getScheme() == "file":
+            local_draft, local_target = (self._files(p)[1].toUri().getPath() for p in (draft, path))
+            os.makedirs(os.path.dirname(local_target), exist_ok=True)
+            with open(local_draft, "w", encoding="utf-8") as file:
+                file.write(content)
             try:
-                content = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                os.link(local_draft, local_target)
+            except FileExistsError:
+                return False
             finally:
-                stream.close()
-            # A writer that stopped here left an empty file; the version before it holds.
-            if content.endswith("}"):
-                return newest, json.loads(content)
-        return newest, {}
-
-    def _commit(self, table: str, change: Callable[[Version], Version]) -> None:
-        """Writes the next version.  If another writer takes its number first,
-        the change is applied to that writer's version instead."""
+                os.remove(local_draft)
+            return True
+        draft_target = self._files(draft)[1]
+        stream = fs.create(draft_target, False)
+        stream.write(bytearray(content, "utf-8"))
+        stream.close()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark._sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            hadoop.FileContext.getFileContext(target.toUri(), self.spark._jsc.hadoopConfiguration()).rename(draft_target, target, options)
+        except Py4JJavaError:
+            fs.delete(draft_target, False)
+            if fs.exists(target):
+                return False
+            raise
+        return True
+
+    def _commit(self, table: str, change: Callable[[Version], Version]) -> int:
+        """Writes the next version and returns its number.  If another writer
+        takes the number first, the change is applied to that version instead."""
         while True:
             number, version = self._latest(table)
-            fs, target = self._files(f"{self.path(table)}/_versions/{number + 1:09d}.json")
-            try:
-                stream = fs.create(target, False)
-            except Py4JJavaError:
-                if fs.exists(target):
-                    continue
-                raise
-            stream.write(bytearray(json.dumps(change(version)), "utf-8"))
-            stream.close()
-            return
+            if self._claim(self._version_path(table, number + 1), json.dumps(change(version))):
+                return number + 1
+
+    def versions(self, table: str) -> list[int]:
+        """Numbers of the versions that can be read, the present one last."""
+        expired = set(self._numbers(table, "expired"))
+        return [n for n in self._numbers(table) if n not in expired and self._content(table, n) is not None]
+
+    def changed_rows(self, table: str, old: int, new: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of two versions without the folders that both have, so a
+        month that no write between them touched is not read."""
+        before, after = self._readable(table, old), self._readable(table, new)
+        folders = [{folder for part in version.values() for folder in part} for version in (before, after)]
+        shared = folders[0] & folders[1]
+        return tuple(
+            self._rows(table, {part: [f for f in inside if f not in shared] for part, inside in version.items()})
+            for version in (before, after)
+        )
+
+    def expire(self, table: str, keep: int) -> list[str]:
+        """Gives up all versions but the newest ``keep`` and deletes the folders
+        that only they need, as far as this process has written them.  Returns
+        the other ones, which the owner of the storage can delete.
+
+        Folders that no version names belong to writes under way and stay, and
+        the numbers of expired versions stay taken.  So a write that began
+        before them is committed on top of the newest version as always.  If
+        the clean-up is interrupted, the next one finishes it.
+        """
+        if keep < 1:
+            raise ValueError("at least one version has to stay")
+        for number in self.versions(table)[:-keep]:
+            self._claim(self._version_path(table, number, "expired"), "")
+        kept = set(self.versions(table))
+        folders: dict[bool, set[str]] = {True: set(), False: set()}
+        for number in self._numbers(table):
+            for part in (self._content(table, number) or {}).values():
+                folders[number in kept].update(part)
+        left = []
+        for folder in sorted(folders[False] - folders[True]):
+            path = f"{self.path(table)}/{folder}"
+            fs, target = self._files(path)
+            if not fs.exists(target):
+                continue
+            if path in _WRITTEN:
+                fs.delete(target, True)
+                _WRITTEN.discard(path)
+            else:
+                left.append(path)
+        return left
 
     def _stored(self, table: str, writer) -> Version:
         """Saves a frame in a folder of its own and names its folders."""
         run = f"run-{uuid.uuid4().hex}"
         writer.mode("error").save(f"{self.path(table)}/{run}")
         if table not in PARTITIONED_TABLES:
-            return {"": [run]}
-        months = [n for n in self._names(f"{self.path(table)}/{run}") if n.startswith(f"{PARTITION_COLUMN}=")]
-        return {month: [f"{run}/{month}"] for month in months}
+            stored = {"": [run]}
+        else:
+            months = [n for n in self._names(f"{self.path(table)}/{run}") if n.startswith(f"{PARTITION_COLUMN}=")]
+            stored = {month: [f"{run}/{month}"] for month in months}
+        _WRITTEN.update(f"{self.path(table)}/{folder}" for part in stored.values() for folder in part)
+        return stored
+
+    def _readable(self, table: str, number: int) -> Version:
+        if number not in self.versions(table):
+            raise ValueError(f"{table} has no version {number}, or it has expired")
+        return self._content(table, number)
 
     def _rows(self, table: str, version: Version) -> DataFrame:
         folders = [f"{self.path(table)}/{folder}" for part in version.values() for folder in part]
@@ -198,6 +296,7 @@ class Warehouse:
         df.write.mode("error").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's present rows, in its declared columns."""
-        return self._rows(table, self._latest(table)[1])
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table's rows in its declared columns: the present ones, or those
+        of an earlier version."""
+        return self._rows(table, self._latest(table)[1] if version is None else self._readable(table, version))
