@@ -638,3 +638,9 @@ SELECT authority AS local_authority_ons_code, count(*) AS candidates,
   count(*) FILTER (WHERE current AND k = 0) AS lost, count(*) FILTER (WHERE k > 1) AS repeated,
   count(*) FILTER (WHERE current AND k > 0 AND same = 0) AS weather_changed
 FROM c GROUP BY authority"""
+
+# Input of the search for level shifts: the log of each site's hourly motor traffic on each counted day.
+SITE_DAY_LEVELS_SQL = f"""
+WITH {COUNTS_CTE}, once AS (SELECT DISTINCT * FROM valid)
+SELECT count_point_id, CAST(cday AS DATE) AS day, ln(1 + greatest(sum(all_motor_vehicles) / count(DISTINCT hour), 0)) AS level
+FROM once GROUP BY ALL"""
