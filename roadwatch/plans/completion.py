@@ -56,9 +56,11 @@ def complete_count_days(spark: SparkSession, data_dir: str) -> DataFrame:
         "*",
         _others(F.col("counted"), day).alias("others"),
         _others(has_count.cast("double"), day).alias("n_others"),
+        # An hour that was counted on no other day has nothing to compare with.
+        _others(F.when(F.col("usual").isNotNull(), F.col("counted")), day).alias("compared_others"),
         _others(F.when(has_count, F.col("usual")), day).alias("usual_others"),
     )
     estimate = F.coalesce(
-        F.col("usual") * F.try_divide("others", "usual_others"), "usual", F.try_divide("others", "n_others"), F.lit(0.0)
+        F.col("usual") * F.try_divide("compared_others", "usual_others"), "usual", F.try_divide("others", "n_others"), F.lit(0.0)
     )
     return compared.select(*day, "hour", "counted", estimate.alias("estimate"))

@@ -644,3 +644,11 @@ SITE_DAY_LEVELS_SQL = f"""
 WITH {COUNTS_CTE}, once AS (SELECT DISTINCT * FROM valid)
 SELECT count_point_id, CAST(cday AS DATE) AS day, ln(1 + greatest(sum(all_motor_vehicles) / count(DISTINCT hour), 0)) AS level
 FROM once GROUP BY ALL"""
+
+# Totals of the facts with their weather, as one yearly edition states them.
+TOTALS_BY_WEATHER_SQL = ALL + f"""
+SELECT a.region_name, CAST(d.year AS INTEGER) AS year, v.name AS type_name, w.weather, CAST(sum(f.count) AS BIGINT) AS total_count
+FROM facts f JOIN auth a USING (local_authority_ons_code) JOIN dates d ON f.date_id = d.id
+JOIN (SELECT DISTINCT {_java_hash('weather')} AS weather_id, weather FROM parsed WHERE weather IS NOT NULL) w USING (weather_id)
+JOIN (SELECT unnest(range(1, 8)) AS vehicle_type_id, unnest({_MEASURES}) AS name) v USING (vehicle_type_id)
+GROUP BY ALL"""

@@ -59,6 +59,12 @@ def completed(spark, tmp_path, name: str, rows: list[dict]) -> dict:
     return {(str(r.count_day), r.hour): r for r in completion.complete_count_days(spark, str(tmp_path / name)).collect()}
 
 
+def test_hours_counted_on_no_other_day_do_not_scale(spark, tmp_path):
+    rows = [count_row("2001-01-01", 7, 10), count_row("2001-01-01", 8, 10), count_row("2002-02-02", 7, 10), count_row("2002-02-02", 9, 450)]
+    found = completed(spark, tmp_path, "alone", rows)
+    assert found["2002-02-02", 8].estimate == pytest.approx(10)
+
+
 def test_completed_days(spark, tmp_path):
     rows = [count_row("2001-01-01", 7, 10), count_row("2001-01-01", 8, 20), count_row("2002-02-02", 7, 50)]
     found = completed(spark, tmp_path, "first", rows)
