@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 #: Words, numbers, contractions, other marks, white space: the pieces of byte-level BPE.
 PIECES = r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-_CACHED_PIECES = 800_000
+#: Letters and numbers of newer Unicode versions, which the tokenizers library takes for other marks.
+NEWER = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_CACHED_PIECES = 400_000
 _SHIFT = 32
 _POSITIONS = (1 << _SHIFT) - 1
 _NOTHING = 1 << 60
@@ -35,6 +43,11 @@ _NOTHING = 1 << 60
 _CHILDREN = 16
 
 
+def _newer_characters() -> str:
+    """``NEWER`` as the inside of a character class."""
+    return "".join("-".join(chr(int(end, 16)) for end in run.split("-")) for run in NEWER.split())
+
+
 def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in vocabulary files: printable bytes
     for themselves, the others in order from code point 256."""
@@ -79,7 +92,11 @@ class Codec:
         self._prepare()
 
     def _prepare(self) -> None:
-        self._cut = regex.compile(PIECES).findall
+        newer = _newer_characters()
+        older = PIECES.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]{newer}]")
+        older = older.replace(r" ?\p{L}", rf" ?[\p{{L}}--[{newer}]]").replace(r" ?\p{N}", rf" ?[\p{{N}}--[{newer}]]")
+        self._newer, self._cut_newer = regex.compile(f"[{newer}]").search, regex.compile("(?V1)" + older).findall
+        self._cut_plain = regex.compile(PIECES).findall
         self._added = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
         self._known = _Pieces(self)
 
@@ -90,6 +107,10 @@ class Codec:
         self.__dict__.update(state)
         self._prepare()
 
+    def _cut(self, text: str) -> list[str]:
+        """The pieces of a text without added tokens."""
+        return self._cut_plain(text) if text.isascii() or not self._newer(text) else self._cut_newer(text)
+
     def merge(self, piece: bytes) -> array:
         """Token ids of one piece."""
         first, merged, rank_of = self.first, self.merged, self.ranks.get

@@ -66,16 +66,6 @@ class SparseRows:
         )
         self.height = len(features)
 
-    def having(self, features: np.ndarray) -> SparseRows:
-        """The same rows with only the given features (ascending), numbered anew."""
-        number = np.full(self.width, -1)
-        number[features] = np.arange(len(features))
-        keep = number[self.feature] >= 0
-        kept = object.__new__(SparseRows)
-        kept.width, kept.height = len(features), self.height
-        kept.row, kept.feature, kept.value = self.row[keep], number[self.feature[keep]], self.value[keep]
-        return kept
-
     def subset(self, rows: np.ndarray) -> SparseRows:
         """The rows where the mask is true, in order."""
         keep = rows[self.row]

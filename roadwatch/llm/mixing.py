@@ -85,7 +85,8 @@ def mixed(documents: DataFrame, document: str = "doc_id", **options) -> DataFram
     """The mix itself: the rows of ``documents``, each as often as it is
     taken.  Rows that share an id are all taken as often as the most taken of
     them."""
-    taken = copies(documents, document, **options).groupBy(F.col("document").alias("_document")).agg(F.max("copies").alias("_copies"))
-    joined = documents.join(taken.where("_copies > 0"), documents[document].eqNullSafe(taken["_document"]))
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*(documents[name] for name in documents.columns))
+    taken = copies(documents, document, **options).groupBy("document").agg(F.max("copies").alias("times"))
+    # Whole rows in one column, so that theirs may have any names.
+    rows = documents.select(F.struct("*").alias("row"), F.col(document).alias("own"))
+    joined = rows.join(taken.where("times > 0"), F.col("own").eqNullSafe(F.col("document")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -37,10 +37,17 @@ _SHAPES = bytes(
 _REPEAT = zlib.crc32(b"repeats the word before") % WIDTH
 
 
-@lru_cache(maxsize=200_000)
-def _bucket(name: str | bytes) -> int:
+def _number(name: str | bytes) -> int:
     """The feature number of a short word (text) or of a shape (bytes)."""
-    return zlib.crc32(b"word " + name.encode("utf-8") if isinstance(name, str) else name[:64]) % WIDTH
+    return zlib.crc32(b"word " + name.encode("utf-8") if isinstance(name, str) else name) % WIDTH
+
+
+_remembered = lru_cache(maxsize=200_000)(_number)
+
+
+def _bucket(name: str | bytes) -> int:
+    # Long shapes are rare and would fill the memory.
+    return _remembered(name) if len(name) <= 64 else _number(name)
 
 
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:

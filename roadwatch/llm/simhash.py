@@ -168,3 +168,14 @@ def groups(documents: DataFrame, document: str = "doc_id", text: str = "text", s
     found = connected(near_links(items, radius))
     named = items.join(found, "item", "left").select("print", F.coalesce("component", "item").alias("component"))
     return prints.join(named, prints["fingerprint"] == named["print"]).select("document", "fingerprint", "component")
+
+
+def without_copies(documents: DataFrame, document: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """``documents`` with one row of each group: that of the lowest id, null
+    last.  Rows are told apart by numbers of their own, so different texts under
+    one id stay, and columns may have any names."""
+    rows = materialize(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    ids = rows.select(F.col("number").alias("same"), F.col(f"row.{document}").alias("id"))
+    found = groups(rows, "number", f"row.{text}", shingle, radius).join(ids, F.col("document") == F.col("same"))
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "same")).alias("first"))
+    return rows.join(first.select(F.col("first.same").alias("number")), "number", "left_semi").select("row.*")

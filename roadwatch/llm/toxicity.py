@@ -77,9 +77,6 @@ def _fit_link(rows: SparseRows, earlier: np.ndarray, marks: np.ndarray, penalty:
     width, marked = rows.width, marks.sum()
     inside, outside = rows.dot_transposed(marks), rows.dot_transposed(1 - marks)
     telling = np.log((inside + 1) / (marked + 1)) - np.log((outside + 1) / (rows.height - marked + 1))
-    kept = np.flatnonzero(np.abs(telling) > 2.0)
-    rows, telling, every = rows.having(kept), telling[kept], width
-    width = rows.width
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
         weights, rest = x[:width], x[width:]
@@ -90,20 +87,16 @@ def _fit_link(rows: SparseRows, earlier: np.ndarray, marks: np.ndarray, penalty:
         return value, gradient
 
     x = minimise(loss, np.zeros(width + 1 + earlier.shape[1]))
-    weights = np.zeros(every)
-    weights[kept] = telling * x[:width]
-    return Link(x[width], weights, x[width + 1 :])
+    return Link(x[width], telling * x[:width], x[width + 1 :])
 
 
 def fit(features: Sequence[np.ndarray], marks: dict[str, np.ndarray], folds: int = 3, penalty: float = 1.0) -> Chain:
     """Fits the chain; ``marks`` holds 0 or 1 per row for each category, in
-    chain order.  Words that fewer than four rows have are left out."""
+    chain order."""
     every = np.concatenate([*features, np.empty(0, np.int64)])
-    present, columns, times = np.unique(every, return_inverse=True, return_counts=True)
+    present, columns = np.unique(every, return_inverse=True)
     ends = np.cumsum([0, *map(len, features)])
-    common = np.flatnonzero(times >= 4)
-    rows = SparseRows([columns[a:b] for a, b in zip(ends, ends[1:])], None, len(present)).having(common)
-    present = present[common]
+    rows = SparseRows([columns[a:b] for a, b in zip(ends, ends[1:])], None, len(present))
     fold, found, links = np.arange(len(features)) % folds, np.zeros((len(features), 0)), []
     for category in marks.values():
         link = _fit_link(rows, found, category, penalty)

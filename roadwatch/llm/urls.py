@@ -30,7 +30,7 @@ phishing poker porn porno roulette sex slots spam viagra warez webcamsex xxx
 SOFT = """
 ads affiliate bet bets bonus buy cams cheap click coupon crack cracked dating deal discount earn farm free hack
 hot keygen loan loans lottery money offer payday pharma pharmacy pill pills popup prize promo replica sexy singles
-sweepstakes torrent track tracker tracking weightloss win winner x
+sweepstakes torrent track tracker tracking weightloss win winner
 """.split()
 VOCABULARY = {term: 2 for term in STRICT} | {term: 1 for term in SOFT}
 LIMIT = 2

@@ -266,7 +266,8 @@ def test_classifiers_on_rows_they_have_not_seen(spark, data_root):
 
 
 def test_pipeline_stages(spark, odd_documents, no_documents, odd_corpus, corpus):
-    extra = odd_documents.selectExpr("*", "1 as size", "'x' as fingerprint", "2 as copies", "3 as document", "4 as component")
+    extra = odd_documents.selectExpr("*", "1 as size", "'x' as fingerprint", "2 as copies", "3 as document", "4 as component",
+                                       "5 as _copies", "6 as _copy", "7 as _extra", "8 as number", "9 as row", "10 as times", "11 as own")
     for documents in (extra, no_documents):
         docs = documents
         for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -280,3 +281,23 @@ def test_pipeline_stages(spark, odd_documents, no_documents, odd_corpus, corpus)
     assert Counter(r.doc_id for r in deduplicated.collect()) == {1: 1, 4: 1, 5: 1, 6: 1, 8: 1, None: 1}
     tokens = corpus_pipeline.run(spark, corpus).collect()
     assert tokens and all(row.token_ids is not None for row in tokens)
+
+
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a text of its own"), (1, "another text under the same id"), (2, "A text of its own"), (None, "a text of its OWN")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(tuple(row) for row in kept.collect()) == rows[:2]
+
+
+def test_long_shapes_are_told_apart():
+    from roadwatch.llm import quality
+
+    one, other = ("".join("ab1"[n % 2 * 2] for n in range(100)) + ending for ending in ("-", "+"))
+    assert set(quality.text_features(one)[0]) != set(quality.text_features(other)[0])
+
+
+def test_harmless_single_terms(spark):
+    from roadwatch.llm import urls
+
+    pages = spark.createDataFrame([("https://x.com/free",), ("https://a.org/free/casino",), ("https://a.org/free-loan",)], "url string")
+    assert [w >= urls.LIMIT for (w,) in pages.select(urls.weight(pages.url)).collect()] == [False, True, True]
