@@ -16,17 +16,16 @@ from roadwatch.llm.bpe import Bpe
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents that are more likely sound than poor."""
+    """Keeps documents that are more likely sound than poor.  A null text is
+    judged like an empty one."""
     model = jobs.quality_model(spark, docs, sf_dir)
     return docs.where(quality.rate(model, F.col("text"))["tails"][0] >= 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group, the one of the lowest
-    id, and one row of each id.  Documents without an id stay."""
-    extra = simhash.groups(docs).where("document <> component").select(F.col("document").alias("_extra"))
-    named = docs.where("doc_id is not null").join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    id.  Null and empty texts are copies of one another."""
+    return simhash.without_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document in the mix."""
+    """The token ids of each document in the mix; none for a null or empty text."""
     return docs.select("doc_id", "source", Bpe(spark, jobs.tokenizer_path()).encode(F.col("text")).alias("token_ids"))
 
 
