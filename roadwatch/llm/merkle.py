@@ -62,9 +62,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def changed_sections(left: Column, right: Column) -> Column:
-    """Positions (from 0) of the sections of ``left`` that ``right`` lacks:
-    the branches to follow to the edits."""
-    return F.filter(
-        F.transform(left["sections"], lambda s, at: F.when(~F.array_contains(right["sections"], s), at)),
-        lambda at: at.isNotNull(),
-    )
+    """Hashes of the distinct sections of ``left`` that ``right`` lacks, in
+    order: the branches to follow to the edits.  Time grows with the number of
+    sections."""
+    return F.array_except(left["sections"], right["sections"])
