@@ -1,12 +1,14 @@
 """Hourly motor-traffic windows per authority from the count stream.
 
-Exact re-deliveries count once.  Rows are summed into one-hour event-time
-windows on the count time.  There is no watermark, because files can arrive
-weeks out of order and rows years late, and both must still count: a watermark
-would drop them.  So the stream remembers every distinct row it has seen; at
-scale that state belongs in the RocksDB state store.  The window state is
-bounded by the calendar (authorities times hours).  Updated windows go to a
-changelog, one folder per batch.
+Exact re-deliveries count once.  Files can arrive weeks out of order and rows
+years late, and both must still count, so a watermark would drop them, and
+state without one would keep every row for ever.  The stream therefore keeps
+no state: each batch lands its valid rows in order of months, and the windows
+it touches are summed again from what has landed for their months.  A batch
+costs what its months hold, however long the stream has run.
+
+Landed rows and updated windows have one folder per batch each, so a batch that
+runs again after a failure replaces its own output and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadwatch.operators.counts import prepare_count_rows
-from roadwatch.streaming.changelog import write_batch
+from roadwatch.functions.keys import epoch_seconds_to_ts
+from roadwatch.operators.counts import valid_count_rows
+from roadwatch.operators.merge import month_of
+from roadwatch.streaming.changelog import read_batches, write_batch
 
 WINDOW_SCHEMA = T.StructType(
     [
@@ -27,32 +31,49 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("n_rows", T.LongType()),
     ]
 )
+#: The authority, hour (in epoch seconds) and month of a landed row, beside the row as it came.
+_PLACE = T.StructType(
+    [T.StructField("authority", T.StringType()), T.StructField("t", T.LongType()), T.StructField("month", T.IntegerType())]
+)
+
 
+def landed_rows(counts: DataFrame) -> DataFrame:
+    """Valid count rows, each once, with their place: ``row``, ``authority``,
+    ``t`` and ``month``."""
+    valid = valid_count_rows(counts.dropDuplicates())
+    placed = valid.select(F.struct(*counts.columns).alias("row"), "authority", F.col("t").cast("long"))
+    return placed.withColumn("month", month_of(F.col("t")))
 
-def hourly_windows(counts: DataFrame) -> DataFrame:
-    """Streaming aggregate of valid, de-duplicated count rows per authority
-    and one-hour window of ``count_ts``."""
-    valid = prepare_count_rows(counts.dropDuplicates()).where(F.col("valid"))
-    return valid.groupBy("authority", F.window("count_ts", "1 hour").alias("w")).agg(
-        F.sum("all_motor_vehicles").cast("long").alias("motor_total"),
+
+def hourly_windows(rows: DataFrame) -> DataFrame:
+    """Motor total and number of different rows per authority and hour, over
+    rows with a place.  A count time is a full hour, so it is its window's start."""
+    once = rows.select("authority", "t", "row").distinct()
+    return once.groupBy("authority", "t").agg(
+        F.sum("row.all_motor_vehicles").cast("long").alias("motor_total"),
         F.count(F.lit(1)).alias("n_rows"),
-    ).select("authority", F.col("w.start").alias("window_start"), "motor_total", "n_rows")
+    ).select("authority", epoch_seconds_to_ts(F.col("t")).alias("window_start"), "motor_total", "n_rows")
 
 
 def hourly_window_query(
     counts: DataFrame, checkpoint_location: str, output_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Starts the window stream; updated windows go to ``output_path``."""
+    """Starts the window stream.  Updated windows go to ``output_path``, landed
+    rows to ``<output_path>_rows``."""
+    landing = f"{output_path.rstrip('/')}_rows"
+    schema = T.StructType([T.StructField("row", counts.schema), *_PLACE.fields])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output_path, batch_id)
-
-    w = (
-        hourly_windows(counts)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(sink)
-    )
+        write_batch(landed_rows(batch).orderBy("month"), landing, batch_id)
+        landed = read_batches(batch.sparkSession, landing, schema)
+        new = landed.where(F.col("batch_id") == batch_id)
+        # The calendar bounds the months.  Files are in order of them, so the scan skips the others.
+        months = [month for (month,) in new.select("month").distinct().toLocalIterator()]
+        touched = new.select("authority", "t").distinct()
+        rows = landed.where(F.col("month").isin(months)).join(touched, ["authority", "t"], "left_semi")
+        write_batch(hourly_windows(rows), output_path, batch_id)
+
+    w = counts.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(sink)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
