@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.config import materialize
 from roadwatch.operators.ordering import in_ranges, with_total_before
 
 HOUR = 3600
@@ -364,19 +365,49 @@ def intervals_holding(slots: DataFrame, intervals: DataFrame, keys: list[str], n
     return counted.select(*keys, F.floor(F.col("at") / 1000).alias("t"), name)
 
 
+def join_holding_intervals(slots: DataFrame, intervals: DataFrame, keys: list[str]) -> DataFrame:
+    """Every slot with every interval (``from_ms`` until before ``to_ms``) of
+    its ``keys`` that holds its time ``t``.  Slots fall on whole hours.
+
+    Hours are paired, the pairs paired again, and so on.  An interval is cut
+    into the fewest such blocks, at most two of each size, and a slot lies in
+    one block of each size.  So they meet in an equi-join, exactly once for each
+    interval, and an interval of a century costs a few dozen rows.
+    """
+    first, after = (F.ceil(F.col(end) / (HOUR * 1000)).cast("long") for end in ("from_ms", "to_ms"))
+    sized = intervals.withColumns({"_first": first, "_after": after}).where("_first < _after")
+    sized = sized.withColumn("_size", F.explode(F.sequence(F.lit(0), F.ceil(F.log2(F.col("_after") - F.col("_first"))).cast("int"))))
+    # Whole blocks of this size: those that cannot be paired within the interval are taken as they are.
+    sized = sized.withColumns({"_first": F.expr("-shiftright(-_first, _size)"), "_after": F.expr("shiftright(_after, _size)")})
+    single = F.array(F.when(F.expr("_first & 1 = 1"), F.col("_first")), F.when(F.expr("_after & 1 = 1"), F.col("_after") - 1))
+    blocks = materialize(
+        sized.where("_first < _after")
+        .withColumn("_block", F.explode(F.array_compact(single)))
+        .drop("from_ms", "to_ms", "_first", "_after")
+    )
+    largest = blocks.agg(F.max("_size")).first()[0] or 0
+    placed = slots.withColumn("_size", F.explode(F.sequence(F.lit(0), F.lit(largest)))).withColumn(
+        "_block", F.expr(f"shiftright(CAST(floor(t / {HOUR}) AS BIGINT), _size)")
+    )
+    return placed.join(blocks, [*keys, "_size", "_block"]).drop("_size", "_block")
+
+
 def match_file_order(
     slots: DataFrame,
     reports: DataFrame,
-    max_gap_seconds: int = NEAREST_LIMIT_SECONDS,
+    max_gap_seconds: int | None = NEAREST_LIMIT_SECONDS,
 ) -> DataFrame:
     """Every ``(slot, report)`` pair where a usable file-order interval holds
-    the slot and the report is strictly under ``max_gap_seconds`` away.
+    the slot and the report is strictly under ``max_gap_seconds`` away, if given.
 
     Slots fall on whole hours, so each interval, clipped to the distance
     limit, expands into the at most ``2 * max_gap / 1h`` hours it can hold,
-    which then meet the slots in an equi-join on ``(authority, t)``.
+    which then meet the slots in an equi-join on ``(authority, t)``.  Without a
+    limit, intervals can last for years and meet the slots in blocks of hours.
     """
     iv = file_order_intervals(reports)
+    if max_gap_seconds is None:
+        return join_holding_intervals(slots, iv.withColumnRenamed("t", "report_t"), ["authority"])
     lo_ms = F.greatest(F.col("from_ms"), (F.col("t") - max_gap_seconds) * 1000 + 1)
     hi_ms = F.least(F.col("to_ms"), (F.col("t") + max_gap_seconds) * 1000)
     first_h = F.ceil(lo_ms / (HOUR * 1000)).cast("long")

@@ -9,6 +9,7 @@ from roadwatch.config import materialize
 from roadwatch.functions.keys import epoch_seconds_to_ts
 from roadwatch.operators.counts import slot_type_sums
 from roadwatch.operators.temporal import (
+    NEAREST_LIMIT_SECONDS,
     classify_nearest,
     file_order_intervals,
     intervals_holding,
@@ -56,11 +57,8 @@ def match_counts_interval_unbounded(spark: SparkSession, data_dir: str) -> DataF
     return m.select(*_report_columns(m))
 
 
-@common.job
-def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Literal rule: neighbours are the adjacent valid log lines."""
-    lines = common.valid_lines(spark, data_dir)
-    m = match_file_order(_slots(spark, data_dir), lines)
+def _file_order(spark: SparkSession, data_dir: str, max_gap_seconds: int | None) -> DataFrame:
+    m = match_file_order(_slots(spark, data_dir), common.valid_lines(spark, data_dir), max_gap_seconds)
     return m.select(
         "authority",
         epoch_seconds_to_ts("t").alias("count_ts"),
@@ -70,6 +68,19 @@ def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@common.job
+def match_counts_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literal rule: neighbours are the adjacent valid log lines."""
+    return _file_order(spark, data_dir, NEAREST_LIMIT_SECONDS)
+
+
+@common.job
+def match_counts_file_order_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Literal rule with no distance limit: every match of the older load, so
+    that what ``older_load_reconciliation`` counts can be looked up."""
+    return _file_order(spark, data_dir, None)
+
+
 @common.job
 def match_counts_closest_or_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot with its closest report within five days (ties to the

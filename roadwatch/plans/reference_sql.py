@@ -266,7 +266,7 @@ SELECT s.authority, {_ts('s.t')} AS count_ts, {_ts('u.t')} AS report_ts, u.line_
 FROM slots s JOIN usable u
   ON s.authority = u.authority AND s.t * 1000 >= u.lo AND s.t * 1000 < u.hi"""
 
-MATCH_COUNTS_FILE_ORDER_SQL = _with(COUNTS_CTE, LINES_CTE, """
+MATCH_COUNTS_FILE_ORDER_UNBOUNDED_SQL = _with(COUNTS_CTE, LINES_CTE, """
 fo AS (
   SELECT *, lag(authority) OVER w AS pa, lag(t) OVER w AS pt, lead(authority) OVER w AS na, lead(t) OVER w AS nt
   FROM reports WINDOW w AS (ORDER BY line_no)
@@ -279,7 +279,9 @@ fu AS (
 """) + f"""
 SELECT s.authority, {_ts('s.t')} AS count_ts, u.line_no, {_ts('u.t')} AS report_ts, u.weather
 FROM slots s JOIN fu u
-  ON s.authority = u.authority AND s.t * 1000 >= u.lo AND s.t * 1000 < u.hi
+  ON s.authority = u.authority AND s.t * 1000 >= u.lo AND s.t * 1000 < u.hi"""
+
+MATCH_COUNTS_FILE_ORDER_SQL = MATCH_COUNTS_FILE_ORDER_UNBOUNDED_SQL + """
 WHERE abs(s.t - u.t) < 172800"""
 
 LOAD_WEATHERS_DIM_SQL = _with(LINES_CTE) + f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.temporal import (
     asof_neighbours,
+    join_holding_intervals,
     match_closest,
     match_file_order,
     match_interior,
@@ -163,3 +164,24 @@ def test_report_neighbours_per_authority(spark):
         ("A", 30): (20, None, "z"),
         ("B", 15): (None, None, None),
     }
+
+
+def test_intervals_of_any_length_against_brute_force(spark):
+    """Intervals from nothing to decades, around 1970 and inverted ones too."""
+    rng = random.Random(11)
+    slots = sorted({(rng.choice("XY"), rng.randint(-3000, 3000) * H) for _ in range(400)})
+    intervals = []
+    for n in range(300):
+        start = rng.randint(-4000 * H * 1000, 3000 * H * 1000)
+        if n % 3 == 0:
+            start -= start % (H * 1000)
+        length = rng.choice([0, 1, H * 1000, rng.randint(-H * 5000, H * 50_000), rng.randint(0, H * 3_000_000), H * 1000 * 300_000])
+        intervals.append((rng.choice("XY"), n, start, start + length))
+    found = join_holding_intervals(
+        spark.createDataFrame(slots, "authority string, t bigint"),
+        spark.createDataFrame(intervals, "authority string, n int, from_ms bigint, to_ms bigint"),
+        ["authority"],
+    )
+    expected = [(a, t, n) for a, t in slots for b, n, lo, hi in intervals if a == b and lo <= t * 1000 < hi]
+    assert len(expected) > 5000
+    assert sorted(map(tuple, found.select("authority", "t", "n").collect())) == sorted(expected)
