@@ -7,6 +7,11 @@ lengths of the two remainders.  Pairs that cannot reach the threshold any more
 are given up, and a tile without other pairs stops there.  The turn only needs
 to be a rotation for exact results, so a bounded sample is enough to find it.
 
+The same bound keeps whole blocks apart.  Vectors are dealt to cells that split
+the leading directions, and each cell knows the range of its vectors in every
+one of them and of what is left.  Blocks of cells too far apart never meet.  That
+saves most where vectors gather in clusters; it cannot where they fill their space.
+
 Equal vectors are one item with a number of copies.  A tile returns sums and at
 most one link per item, however many pairs it holds.  Comparing grows with the
 square of the number of different vectors; no exact method avoids that for
@@ -18,7 +23,8 @@ link with nothing, nor do vectors of different lengths with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +34,10 @@ from pyspark.sql import functions as F
 from roadwatch.config import materialize
 from roadwatch.llm.components import connected, star_links
 
-#: Vectors of a block; every two blocks meet in one task.
+#: Vectors of a block at most, on average; every two blocks that may hold a link meet in one task.
 BLOCK = 8192
+#: Leading directions that cells are split by, and how often they are split at least and at most.
+LEADING, SPLITS = 16, (3, 8)
 #: Vectors of a tile side inside a task, and dimensions added at a time.
 SIDE, STEP = 2048, 16
 #: Products may be off by this much through rounding; such pairs are computed from the vectors as given.
@@ -54,6 +62,52 @@ def principal_rotation(vectors: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1]
 
 
+@dataclass
+class Cells:
+    """Cells of unit vectors of one length, split in halves again and again.
+    ``axes`` and ``cuts`` hold the direction and place of each split, the
+    splits of a cell's halves at twice its position plus one and two."""
+
+    rotation: np.ndarray
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """The leading coordinates of each vector and the length of the rest.
+        The distance of two places is at most that of the vectors."""
+        turned = vectors @ self.rotation
+        return np.column_stack([turned[:, :LEADING], np.linalg.norm(turned[:, LEADING:], axis=1)])
+
+    def of(self, places: np.ndarray) -> np.ndarray:
+        """The cell of each place."""
+        node = np.zeros(len(places), np.int64)
+        while len(node) and node[0] < len(self.cuts):
+            node = 2 * node + 1 + (places[np.arange(len(places)), self.axes[node]] >= self.cuts[node])
+        return node - len(self.cuts)
+
+
+def split_cells(sample: np.ndarray, splits: int) -> Cells:
+    """Cells that each hold about as many vectors of the sample, cut across
+    the direction in which these differ most."""
+    cells = Cells(principal_rotation(sample), np.zeros(2**splits - 1, np.int64), np.zeros(2**splits - 1))
+    members = [cells.places(sample)]
+    for node in range(len(cells.cuts)):
+        places = members[node]
+        if len(places):
+            axis = cells.axes[node] = places.std(axis=0).argmax()
+            cells.cuts[node] = np.median(places[:, axis])
+        upper = places[:, cells.axes[node]] >= cells.cuts[node]
+        members += [places[~upper], places[upper]]
+    return cells
+
+
+def may_link(low: np.ndarray, high: np.ndarray, threshold: float) -> np.ndarray:
+    """Which two cells can hold a linked pair, by the least and greatest
+    places of their vectors."""
+    gaps = np.maximum(0, np.maximum(low[:, None] - high[None], low[None] - high[:, None]))
+    return (gaps**2).sum(axis=2) <= 2 - 2 * threshold + 1e-6
+
+
 def near_pairs(left: np.ndarray, right: np.ndarray, rotation: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of a left and a right unit vector whose cosine
     is at least ``threshold``."""
@@ -84,7 +138,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray, rotation: np.ndarray, thresh
     return one[kept], other[kept]
 
 
-def _compared(rotations: dict[int, np.ndarray], threshold: float):
+def _compared(cells: dict[int, Cells], threshold: float):
     """Compares two blocks.  Returns links that connect what is near (``high``,
     ``low``) and, in rows without ``low``, how many vectors an item links to."""
 
@@ -98,7 +152,7 @@ def _compared(rotations: dict[int, np.ndarray], threshold: float):
         for i in range(0, len(ones), SIDE):
             for j in range(i if within else 0, len(others), SIDE):
                 left, right = ones[i : i + SIDE], others[j : j + SIDE]
-                one, other = near_pairs(vectors[left], vectors[right], rotations[width], threshold)
+                one, other = near_pairs(vectors[left], vectors[right], cells[width].rotation, threshold)
                 if within and i == j:
                     one, other = one[one < other], other[one < other]
                 if len(one):
@@ -119,28 +173,78 @@ def _compared(rotations: dict[int, np.ndarray], threshold: float):
     return compare
 
 
+def _placed(items: DataFrame, cells: dict[int, Cells]) -> DataFrame:
+    """Adds each vector's length (``width``), ``cell`` and ``place``."""
+
+    @F.arrow_udf("struct<cell:int,place:array<double>>")
+    def located(vectors: pa.Array) -> pa.Array:
+        widths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        cell, place = np.zeros(len(vectors), np.int32), np.zeros((len(vectors), LEADING + 1))
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            alike = scaled(vectors.take(pa.array(rows)).flatten().to_numpy().reshape(-1, width))
+            found = cells[width].places(alike)
+            cell[rows], place[rows, : found.shape[1]] = cells[width].of(found), found
+        return pa.StructArray.from_arrays([pa.array(cell), pa.array(list(place), pa.list_(pa.float64()))], ["cell", "place"])
+
+    return items.withColumns({"width": F.size("vector"), "at": located("vector")}).select("*", "at.*").drop("at")
+
+
+def meetings(placed: DataFrame, threshold: float, block: int) -> DataFrame:
+    """For each cell (``width``, ``cell``) its ``first`` block, its number of
+    ``blocks``, and first and last block of every cell that it may link with
+    (``near``).  There are at most 256 cells of each width, however many
+    vectors; full cells have more blocks."""
+    ends = [F.array(*(end(F.get("place", F.lit(i))) for i in range(LEADING + 1))) for end in (F.min, F.max)]
+    found = placed.groupBy("width", "cell").agg(F.count("*").alias("n"), ends[0].alias("low"), ends[1].alias("high")).collect()
+    numbers = np.array([-(-row.n // block) for row in found], np.int64)
+    last = numbers.cumsum() - 1
+    first = last - numbers + 1
+    rows = []
+    for width in {row.width for row in found}:
+        alike = [i for i, row in enumerate(found) if row.width == width]
+        near = may_link(*(np.array([found[i][end] for i in alike]) for end in ("low", "high")), threshold)
+        for i, reached in zip(alike, near):
+            others = [(int(first[alike[j]]), int(last[alike[j]])) for j in np.flatnonzero(reached)]
+            rows.append((width, found[i].cell, int(first[i]), int(numbers[i]), others))
+    schema = "width int, cell int, first bigint, blocks bigint, near array<struct<first:bigint,last:bigint>>"
+    return placed.sparkSession.createDataFrame(rows, schema)
+
+
 def groups(
-    vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding", threshold: float = 0.9, sample: int = 20_000
+    vectors: DataFrame,
+    vector_id: str = "vec_id",
+    vector: str = "embedding",
+    threshold: float = 0.9,
+    sample: int = 20_000,
+    block: int = BLOCK,
 ) -> DataFrame:
     """One row per vector: ``vector_id``, ``n_links`` (other vectors linked
     directly) and ``component_id`` (the smallest id of its group).  ``sample``
-    bounds the vectors that the rotation is drawn from."""
+    bounds the vectors that directions and cells are drawn from, ``block`` the
+    vectors that a task compares with as many others."""
     given = vectors.select(F.col(vector_id).cast("bigint").alias("vector_id"), F.col(vector).alias("vector"))
     items = materialize(
         given.where(usable(F.col("vector"))).groupBy("vector").agg(F.min("vector_id").alias("item"), F.count("*").alias("copies"))
     )
     drawn = items.orderBy(F.xxhash64("item")).limit(sample).select("vector").toArrow()["vector"].to_pylist()
-    rotations = {width: np.eye(width) for (width,) in items.select(F.size("vector")).distinct().toLocalIterator()}
-    for width in rotations:
-        if alike := [one for one in drawn if len(one) == width]:
-            rotations[width] = principal_rotation(scaled(np.array(alike, dtype=float)))
-    blocks = -(-items.count() // BLOCK)
-    dealt = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(max(blocks, 1))).cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
+    splits = int(np.clip(np.ceil(np.log2(max(items.count(), 1) / block)), *SPLITS))
+    cells = {}
+    for (width,) in items.select(F.size("vector")).distinct().toLocalIterator():
+        alike = [one for one in drawn if len(one) == width]
+        cells[width] = split_cells(scaled(np.array(alike, dtype=float)) if alike else np.eye(width), splits)
+    placed = materialize(_placed(items, cells))
+    met = (
+        placed.drop("place")
+        .join(F.broadcast(meetings(placed, threshold, block)), ["width", "cell"])
+        .withColumn("block", F.col("first") + F.pmod(F.xxhash64("item"), "blocks"))
+        .select("item", "copies", "vector", "width", "block", F.explode("near").alias("near"))
+        .withColumn("other", F.explode(F.sequence("near.first", "near.last")))
+    )
     found = materialize(
-        met.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other"), "width": F.size("vector")})
+        met.select("item", "copies", "vector", "width", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
         .groupBy("first", "second", "width")
-        .applyInArrow(_compared(rotations, threshold), "high bigint, low bigint, links bigint")
+        .applyInArrow(_compared(cells, threshold), "high bigint, low bigint, links bigint")
     )
     links = found.where("low is null").groupBy(F.col("high").alias("item")).agg(F.sum("links").alias("links"))
     components = connected(found.where("low is not null").select("high", "low"))
