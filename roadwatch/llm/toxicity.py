@@ -26,10 +26,20 @@ from pyspark.sql import functions as F
 from roadwatch.llm.linear import SparseRows, minimise, sigmoid
 
 WIDTH = 1 << 20
-#: English words by which labelled toxic texts are sorted into narrower categories.
+#: English, German, French and Spanish words by which labelled toxic texts are sorted into narrower categories.
 CATEGORY_TERMS = {
-    "insult": ("clown", "coward", "dumb", "fool", "idiot", "imbecile", "jerk", "liar", "loser", "moron", "pig", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "repulsive", "rubbish", "scum", "trash", "vermin", "worthless"),
+    "insult": """
+        clown coward dumb fool idiot imbecile jerk liar loser moron pig stupid
+        blödmann depp dummkopf dumm feigling lügner schwachkopf schwein trottel versager
+        abruti crétin imbécile lâche menteur porc stupide
+        bobo cerdo cobarde estúpido estúpida idiota imbécil mentiroso payaso tonto
+    """.split(),
+    "contempt": """
+        disgusting filth garbage pathetic repulsive rubbish scum trash vermin worthless
+        abschaum dreck ekelhaft erbärmlich müll nutzlos ungeziefer widerlich wertlos
+        dégoûtant minable ordure pathétique pitoyable racaille répugnant vermine
+        asqueroso basura despreciable escoria inútil patético repugnante
+    """.split(),
 }
 _WORD = re.compile(r"\w+")
 
@@ -92,18 +102,21 @@ def _fit_link(rows: SparseRows, earlier: np.ndarray, marks: np.ndarray, penalty:
 
 def fit(features: Sequence[np.ndarray], marks: dict[str, np.ndarray], folds: int = 3, penalty: float = 1.0) -> Chain:
     """Fits the chain; ``marks`` holds 0 or 1 per row for each category, in
-    chain order."""
+    chain order, or not a number where that is not known.  A category learns
+    from the rows in which it is known."""
     every = np.concatenate([*features, np.empty(0, np.int64)])
     present, columns = np.unique(every, return_inverse=True)
     ends = np.cumsum([0, *map(len, features)])
     rows = SparseRows([columns[a:b] for a, b in zip(ends, ends[1:])], None, len(present))
     fold, found, links = np.arange(len(features)) % folds, np.zeros((len(features), 0)), []
     for category in marks.values():
-        link = _fit_link(rows, found, category, penalty)
+        known = ~np.isnan(category)
+        link = _fit_link(rows.subset(known), found[known], category[known], penalty)
         unseen = np.zeros(len(features))
         for held in range(folds if len(links) < len(marks) - 1 else 0):
             out = fold == held
-            part = _fit_link(rows.subset(~out), found[~out], category[~out], penalty)
+            rest = known & ~out
+            part = _fit_link(rows.subset(rest), found[rest], category[rest], penalty)
             unseen[out] = part.probability(rows.subset(out).dot(part.weights), found[out])
         weights = np.zeros(WIDTH, np.float32)
         weights[present] = link.weights
@@ -114,24 +127,30 @@ def fit(features: Sequence[np.ndarray], marks: dict[str, np.ndarray], folds: int
 
 def with_categories(marked: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
     """Adds a 0/1 column per narrower category to texts labelled only as toxic
-    or not: a toxic text with one of the category's terms belongs to it."""
+    or not: a toxic text with one of the category's terms belongs to it.  One
+    without any category's terms, as in a language that they do not cover, may
+    belong to each of them and gets null."""
+    is_toxic = F.coalesce(F.col(toxic), F.lit(0)) == 1
 
-    def belongs(terms: Sequence[str]) -> Column:
-        return (F.coalesce(F.col(toxic), F.lit(0)) == 1) & F.coalesce(F.col(text).rlike(rf"(?i)\b({'|'.join(terms)})\b"), F.lit(False))
+    def has(terms: Sequence[str]) -> Column:
+        return F.coalesce(F.col(text).rlike(rf"(?iU)\b({'|'.join(terms)})\b"), F.lit(False))
 
-    return marked.withColumns({name: belongs(terms).cast("int") for name, terms in CATEGORY_TERMS.items()})
+    any_term = has([term for terms in CATEGORY_TERMS.values() for term in terms])
+    return marked.withColumns(
+        {name: F.when(~is_toxic, 0).when(has(terms), 1).when(any_term, 0) for name, terms in CATEGORY_TERMS.items()}
+    )
 
 
 def train(marked: DataFrame, categories: Sequence[str], text: str = "text") -> Chain:
     """Trains on a table with a 0/1 column per category.  The table must be a
-    bounded sample: its features are gathered on the driver.  A null mark
-    counts as 0."""
+    bounded sample: its features are gathered on the driver.  A row with a null
+    mark says nothing about that category."""
 
     @F.arrow_udf("array<bigint>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(one) for one in texts.to_pylist()], pa.list_(pa.int64()))
 
-    marks = [F.coalesce(F.col(name).cast("int"), F.lit(0)).alias(name) for name in categories]
+    marks = [F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))).alias(name) for name in categories]
     found = marked.select(features(F.col(text)).alias("word_features"), *marks).toArrow()
     rows = [one.values.to_numpy() for one in found["word_features"]]
     return fit(rows, {name: found[name].to_numpy().astype(float) for name in categories})
