@@ -32,8 +32,6 @@ from roadwatch.operators.ordering import in_ranges
 
 #: Labelled documents that a classifier is trained on at most.
 TRAINING_ROWS = 5000
-#: Documents that the words of ordinary strings are taken from at most.
-WORD_ROWS = 2000
 #: Hosts and sections of them that are always or never taken.
 SITE_RULES = (
     urls.Rule("net/", allow=False),
@@ -69,9 +67,7 @@ def training_sample(spark: SparkSession, documents: DataFrame, data_dir: str, ro
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     documents = read(spark, data_dir, "documents")
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(WORD_ROWS).distinct()
-    words = secrets.common_words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    models = secrets.train(secrets.labelled_samples(spark, words))
+    models = secrets.train(secrets.labelled_samples(spark, secrets.common_words(documents)))
     found = documents.select("doc_id", secrets.secret_spans(models, F.col("text")).alias("found"))
     exact = spans.from_patterns(F.col("found"))
     return found.select(

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadwatch.llm import jobs
@@ -301,3 +302,13 @@ def test_harmless_single_terms(spark):
 
     pages = spark.createDataFrame([("https://x.com/free",), ("https://a.org/free/casino",), ("https://a.org/free-loan",)], "url string")
     assert [w >= urls.LIMIT for (w,) in pages.select(urls.weight(pages.url)).collect()] == [False, True, True]
+
+
+def test_secret_models_know_the_words_of_every_document(spark, tmp_path):
+    """Words in odd spellings (made up for the test) that only half of many documents have."""
+    ids = [one.id for one in spark.range(4400).orderBy(F.xxhash64("id")).toLocalIterator()]
+    rare = "zqxvkj vkjqzx jqzxvk xvkjqz kjqzxv qzxvkj"
+    rows = [(doc_id, rare if at >= 2200 else "the report of the year") for at, doc_id in enumerate(ids)]
+    rows.append((5000, "".join(rare.split()[:4])))
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.scan_secrets(spark, str(tmp_path)).where("spans <> ''").count() == 0
