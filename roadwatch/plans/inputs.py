@@ -75,7 +75,7 @@ def unpivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (authority, hour, vehicle type, count) with the number of
     unpivoted rows behind each."""
-    return fact_candidates(common.valid_counts(spark, data_dir)).select(
+    return fact_candidates(common.counts_by_hour(spark, data_dir)).select(
         "authority",
         epoch_seconds_to_ts("t").alias("count_ts"),
         "vehicle_type_id",
