@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from roadwatch.operators.counts import prepare_count_rows
 from roadwatch.operators.temporal import match_nearest
 from roadwatch.plans import common
-from roadwatch.sources.tables import read_source
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid count rows; a row delivered several times counts once."""
-    return prepare_count_rows(read_source(spark, data_dir, "traffic_counts").distinct()).where(F.col("valid"))
+    return prepare_count_rows(common.distinct_rows(spark, data_dir)).where(F.col("valid"))
 
 
 def folded_label(label: Column) -> Column:
