@@ -38,7 +38,7 @@ def counts_folder(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [inputs.dedupe_fact_values, quality.duplicate_count_deliveries, comparisons.distinct_counts],
+    [inputs.dedupe_fact_values, quality.duplicate_count_deliveries, quality.daily_authority_totals, comparisons.distinct_counts],
     ids=lambda job: job.__name__,
 )
 def test_grouping_takes_more_tasks_for_more_rows(spark, counts_folder, rows_per_task, job):
