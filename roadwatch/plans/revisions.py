@@ -56,7 +56,7 @@ def traffic_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     weather.  So it enters and leaves totals at certain editions, and their sums
     are the revisions: no edition is built in full.
     """
-    counts = common.valid_counts(spark, data_dir).withColumn("as_of_year", first_edition())
+    counts = common.counts_by_hour(spark, data_dir).withColumn("as_of_year", first_edition())
     lines = common.parsed_log(spark, data_dir).where("reason is null").withColumn("as_of_year", first_edition())
     values = unpivot_measures(counts, ["authority", "t", "as_of_year"]).groupBy("authority", "t", "vehicle_type_id", "count")
     known = values.agg(F.min("as_of_year").alias("known")).groupBy("authority", "t", "vehicle_type_id", "known").agg(F.sum("count").alias("count"))
