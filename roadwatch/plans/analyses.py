@@ -15,7 +15,6 @@ from roadwatch.operators.counts import prepare_count_rows, unpivot_measures
 from roadwatch.operators.facts import fact_sums, matched_values
 from roadwatch.operators.temporal import match_closest, match_nearest
 from roadwatch.plans import common
-from roadwatch.sources.tables import read_source
 from roadwatch.schemas import MOTOR_TOTAL_TYPE_ID, UNKNOWN_WEATHER_ID, VEHICLE_TYPES
 
 TYPE_NAMES = [name for _, name in VEHICLE_TYPES]
@@ -108,8 +107,7 @@ def facts_preview(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
 def true_totals_by_region_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by region, year and type counting every distinct count row,
     kept when its authority-hour has a report within 48 hours."""
-    raw = read_source(spark, data_dir, "traffic_counts").distinct()
-    valid = prepare_count_rows(raw).where(F.col("valid"))
+    valid = prepare_count_rows(common.distinct_rows(spark, data_dir)).where(F.col("valid"))
     slots = match_nearest(common.slots(spark, data_dir), common.reports(spark, data_dir)).select("authority", "t")
     rows = valid.join(slots, ["authority", "t"], "left_semi")
     long = unpivot_measures(rows, ["authority", "t"])
