@@ -7,6 +7,7 @@ from roadwatch.functions.keys import (
     epoch_seconds_to_ts,
     java_string_hash,
     observation_key,
+    row_key,
     ts_to_epoch_seconds,
 )
 from roadwatch.functions.parsing import (
@@ -25,6 +26,7 @@ __all__ = [
     "epoch_seconds_to_ts",
     "java_string_hash",
     "observation_key",
+    "row_key",
     "ts_to_epoch_seconds",
     "count_day",
     "count_timestamp_seconds",
