@@ -17,6 +17,8 @@ non-null event seen, so no pair of rows is ever formed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,7 @@ def asof_neighbours(
     should have at most one row per key and time.
     """
     probe_cols = probes.columns
+    time_type = probes.schema[time_col].dataType
     ev = F.struct(F.col(time_col).alias("t"), *[F.col(c) for c in payload])
     ev_type = events.select(ev.alias("e")).schema["e"].dataType
 
@@ -97,10 +100,12 @@ def asof_neighbours(
     # Tie order inside a bin: at equal times an event precedes the probe in
     # the ascending pass when it may be the previous event, and in the
     # descending pass when it may be the next one.
-    p_kind = F.lit(1)
-    ev_asc = F.lit(0 if prev_inclusive else 2)
-    ev_desc = F.lit(0 if next_inclusive else 2)
-    probe_struct = F.struct(*[F.col(c) for c in probe_cols])
+    is_probe = F.col("_probe").isNotNull()
+    order_asc = F.when(is_probe, 1).otherwise(0 if prev_inclusive else 2)
+    order_desc = F.when(is_probe, 1).otherwise(0 if next_inclusive else 2)
+    # Keys and time are in the row already; the struct holds the rest of the probe.
+    rest = [c for c in probe_cols if c not in keys and c != time_col]
+    probe_struct = F.struct(F.lit(True).alias("is_probe"), *[F.col(c) for c in rest])
     probe_type = probes.select(probe_struct.alias("p")).schema["p"].dataType
 
     probe_rows = probes.select(
@@ -109,8 +114,6 @@ def asof_neighbours(
         binned(probes).alias("_bin"),
         F.lit(None).cast(ev_type).alias("_ev"),
         probe_struct.alias("_probe"),
-        p_kind.alias("_oa"),
-        p_kind.alias("_od"),
     )
     event_rows = ev_rows.unionByName(carries).select(
         *keys,
@@ -118,23 +121,23 @@ def asof_neighbours(
         "_bin",
         "_ev",
         F.lit(None).cast(probe_type).alias("_probe"),
-        ev_asc.alias("_oa"),
-        ev_desc.alias("_od"),
     )
     allrows = probe_rows.unionByName(event_rows)
     part = Window.partitionBy(*keys, "_bin")
-    asc = part.orderBy("_t", "_oa").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    desc = part.orderBy(F.col("_t").desc(), "_od").rowsBetween(
+    asc = part.orderBy("_t", order_asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    desc = part.orderBy(F.col("_t").desc(), order_desc).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
         allrows.select(
+            *keys,
+            F.col("_t").cast(time_type).alias(time_col),
             "_probe",
             F.last("_ev", ignorenulls=True).over(asc).alias("prev"),
             F.last("_ev", ignorenulls=True).over(desc).alias("next"),
         )
-        .where(F.col("_probe").isNotNull())
-        .select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols], "prev", "next")
+        .where(is_probe)
+        .select(*[F.col(f"_probe.{c}").alias(c) if c in rest else F.col(c) for c in probe_cols], "prev", "next")
     )
 
 
@@ -180,12 +183,16 @@ _PAYLOAD = ["line_no", "weather", "weather_id", "n_lines"]
 
 
 def bracket_slots(
-    slots: DataFrame, reports: DataFrame, with_ends: bool = False, bin_width: int = DEFAULT_BIN_SECONDS
+    slots: DataFrame,
+    reports: DataFrame,
+    with_ends: bool = False,
+    bin_width: int = DEFAULT_BIN_SECONDS,
+    payload: Sequence[str] = _PAYLOAD,
 ) -> DataFrame:
     """Each slot ``(authority, t, ...)`` with ``prev`` (latest report at or
     before t) and ``next`` (earliest report after t) of its authority.
-    ``reports`` are de-duplicated reports."""
-    payload = list(_PAYLOAD)
+    ``reports`` are de-duplicated reports, of which ``payload`` is kept."""
+    payload = list(payload)
     if with_ends:
         reports = with_report_ends(reports)
         payload.append("is_end")
@@ -211,12 +218,14 @@ def match_nearest(
     reports: DataFrame,
     max_gap_seconds: int | None = NEAREST_LIMIT_SECONDS,
     bin_width: int = DEFAULT_BIN_SECONDS,
+    payload: Sequence[str] = _PAYLOAD,
 ) -> DataFrame:
     """Slots with ``report``: the report of their authority nearest in time,
     an exact tie going to the later one.  With ``max_gap_seconds``, only
     slots whose distance is strictly under it are kept; with ``None`` every
-    slot whose authority has a report is kept."""
-    b = bracket_slots(slots, reports, bin_width=bin_width)
+    slot whose authority has a report is kept.  ``payload`` names the columns
+    that ``report`` holds beside its time; fewer mean less to shuffle."""
+    b = bracket_slots(slots, reports, bin_width=bin_width, payload=payload)
     t = F.col("t")
     d_prev = t - F.col("prev.t")
     d_next = F.col("next.t") - t

@@ -7,17 +7,29 @@ site with itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.counts import prepare_count_rows
+from roadwatch.functions.keys import row_key
+from roadwatch.operators.counts import prepare_count_rows, valid_count_rows
 from roadwatch.operators.temporal import match_nearest
 from roadwatch.plans import common
+from roadwatch.sources.tables import gathered, read_source
 
 
-def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid count rows; a row delivered several times counts once."""
-    return prepare_count_rows(common.distinct_rows(spark, data_dir)).where(F.col("valid"))
+def distinct_counts(spark: SparkSession, data_dir: str, *columns: str, by: Sequence[str] = ("count_point_id",)) -> DataFrame:
+    """Valid count rows; a row delivered several times counts once.  With
+    ``columns``, the rows have only their site and these, and only these are
+    shuffled, with a key for the whole row; those with equal ``by`` share a
+    partition."""
+    if not columns:
+        return prepare_count_rows(common.distinct_rows(spark, data_dir)).where(F.col("valid"))
+    raw = read_source(spark, data_dir, "traffic_counts")
+    keyed = valid_count_rows(raw.withColumn("row_key", row_key(*raw.columns)))
+    rows = keyed.select("count_point_id", *columns, "row_key")
+    return gathered(rows, raw, *by).distinct().drop("row_key")
 
 
 def folded_label(label: Column) -> Column:
@@ -35,12 +47,14 @@ def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     others is then the site hour's sum less the weather's own, so rows are
     never paired.
     """
-    matched = match_nearest(common.slots(spark, data_dir), common.reports(spark, data_dir)).select(
+    reports = common.reports(spark, data_dir)
+    matched = match_nearest(common.slots(spark, data_dir), reports, payload=["weather"]).select(
         "authority", "t", folded_label(F.col("report.weather")).alias("weather")
     )
     site = ["count_point_id", "direction_of_travel", "hour"]
+    used = ["authority", "t", "direction_of_travel", "hour", "all_motor_vehicles"]
     sums = (
-        distinct_counts(spark, data_dir)
+        distinct_counts(spark, data_dir, *used, by=("authority", "t"))
         .join(matched, ["authority", "t"])
         .groupBy(*site, "weather")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("all_motor_vehicles").alias("traffic"))
@@ -72,7 +86,7 @@ def like_for_like_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame
     ratios are multiplied up over unbroken runs of years, from 100."""
     point = ["count_point_id", "direction_of_travel", "hour", "road_class"]
     flows = (
-        distinct_counts(spark, data_dir)
+        distinct_counts(spark, data_dir, "road_name", "t", "direction_of_travel", "hour", "all_motor_vehicles")
         .withColumn("road_class", road_class(F.col("road_name")))
         .withColumn("year", F.year(F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))))
         .groupBy(*point, "year")

@@ -35,7 +35,7 @@ def complete_count_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = ["count_point_id", "direction_of_travel", "count_day"]
     counted = materialize(
-        distinct_counts(spark, data_dir)
+        distinct_counts(spark, data_dir, "direction_of_travel", "t", "hour", "all_motor_vehicles")
         .where(F.col("direction_of_travel").isNotNull() & F.col("hour").between(FIRST_HOUR, LAST_HOUR))
         .withColumn("count_day", F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int")))
         .groupBy(*day, "hour")
@@ -43,10 +43,13 @@ def complete_count_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # One row per hour of the day, twelve at most.
     by_hour = counted.groupBy("hour").agg(F.sum("traffic").alias("all_traffic"), F.sum("n").alias("all_n"))
-    hours = counted.select(*day).distinct().withColumn("hour", F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))))
+    # A day's counts, twelve at most, are brought together once; all further steps stay within the day.
+    by_day = counted.groupBy(*day).agg(F.map_from_entries(F.collect_list(F.struct("hour", F.struct("traffic", "n")))).alias("counts"))
+    hours = by_day.withColumn("hour", F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))))
     own_traffic, own_n = F.coalesce("traffic", F.lit(0)), F.coalesce("n", F.lit(0))
     rows = (
-        hours.join(counted, [*day, "hour"], "left")
+        hours.select(*day, "hour", F.try_element_at("counts", "hour").alias("count"))
+        .select(*day, "hour", "count.traffic", "count.n")
         .join(F.broadcast(by_hour), "hour", "left")
         .withColumn("counted", F.col("traffic") / F.col("n"))
         .withColumn("usual", F.try_divide((F.col("all_traffic") - own_traffic).cast("double"), F.col("all_n") - own_n))

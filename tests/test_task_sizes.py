@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.plans import comparisons, inputs, quality
+from roadwatch.plans import comparisons, completion, inputs, quality
 from roadwatch.schemas import MEASURES
 from roadwatch.sources import tables
 
@@ -50,3 +50,25 @@ def test_rows_with_equal_keys_share_a_partition(spark, rows_per_task):
     found = tables.gathered(rows, rows, "site").withColumn("part", F.spark_partition_id())
     assert found.count() == 3000
     assert found.groupBy("site").agg(F.count_distinct("part").alias("n")).where("n <> 1").count() == 0
+
+
+def plan(rows, stage: str) -> str:
+    return getattr(rows._jdf.queryExecution(), stage)().toString()
+
+
+def test_chosen_columns_of_distinct_rows(spark, tmp_path):
+    def row(site: int, road: str | None, other: str | None, motor: int | None = 5) -> tuple:
+        return (site, "A1", "2005-01-01 00:00:00", 7, *(motor for _ in MEASURES), road, other)
+
+    # The last two are the same row; the two before differ only in which column is missing; one is not valid.
+    rows = [row(1, "A1", "N"), row(1, "A2", "N"), row(1, None, "N"), row(1, "N", None), row(2, "A1", "N", None), row(1, "A1", "N")]
+    schema = f"count_point_id int, local_authoirty_ons_code string, count_date string, hour int, {', '.join(f'{m} int' for m in MEASURES)}"
+    spark.createDataFrame(rows, f"{schema}, road_name string, direction_of_travel string").write.parquet(f"{tmp_path}/traffic_counts.parquet")
+    found = comparisons.distinct_counts(spark, str(tmp_path), "hour", "all_motor_vehicles")
+    assert [tuple(one) for one in found.collect()] == [(1, 7, 5)] * 4
+    assert "road_name" not in plan(found, "optimizedPlan").split("Repartition")[0]
+
+
+def test_completing_days_shuffles_the_counts_once(spark, counts_folder):
+    # One shuffle by day, and one for the sums of each hour of the day.
+    assert plan(completion.complete_count_days(spark, counts_folder), "executedPlan").count("Exchange hashpartitioning") == 2
