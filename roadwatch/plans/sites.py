@@ -25,7 +25,8 @@ def site_level_shifts(spark: SparkSession, data_dir: str, strictness: float = 4.
     day, the logarithm of its hourly traffic.  A shift has to explain more than
     ``strictness`` times the noise between consecutive days of all sites.
     """
-    hours = distinct_counts(spark, data_dir).groupBy("count_point_id", "t").agg(F.sum("all_motor_vehicles").alias("traffic"))
+    rows = distinct_counts(spark, data_dir, "t", "all_motor_vehicles")
+    hours = rows.groupBy("count_point_id", "t").agg(F.sum("all_motor_vehicles").alias("traffic"))
     day = F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))
     level = F.greatest(F.sum("traffic") / F.count(F.lit(1)), F.lit(0.0))
     days = materialize(hours.groupBy("count_point_id", day.alias("day")).agg(F.log1p(level).alias("level")))
@@ -63,7 +64,7 @@ def site_traffic_groups(spark: SparkSession, data_dir: str, groups: int = 4, att
     all sites, as a single search can end in a poor division.
     """
     kinds = MEASURES[:6]
-    sums = distinct_counts(spark, data_dir).groupBy("count_point_id").agg(*(F.sum(kind).alias(kind) for kind in kinds))
+    sums = distinct_counts(spark, data_dir, *kinds).groupBy("count_point_id").agg(*(F.sum(kind).alias(kind) for kind in kinds))
     total = sum((F.col(kind) for kind in kinds[1:]), F.col(kinds[0]))
     shares = F.array(*(F.col(kind) / F.col("total") for kind in kinds))
     mixes = materialize(sums.withColumn("total", total).where("total > 0").select("count_point_id", shares.alias("mix")))
