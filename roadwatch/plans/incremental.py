@@ -34,19 +34,20 @@ def facts_incremental_merge(
     touch.  The merged table equals a full load over all rows."""
     wh = Warehouse(spark)
     late = F.col("received_at") > _cutoff_column(cutoff)
-    counts = common.valid_counts(spark, data_dir)
+    counts = common.counts_by_hour(spark, data_dir)
     parsed = common.parsed_log(spark, data_dir).where(F.col("reason").isNull())
 
     load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
     early_values = materialize(slot_values(counts.where(~late)))
-    first = wh.overwrite("facts", build_facts(None, dedupe_reports(parsed.where(~late)), values=early_values))
+    early_facts = build_facts(None, dedupe_reports(parsed.where(~late)), values=early_values, by_month=True)
+    first = wh.overwrite("facts", early_facts, by_month=True)
 
     late_values = materialize(slot_values(counts.where(late)))
     months = touched_months(late_values, parsed.where(late))
     merged = wh.overwrite_partitions(
-        "facts", facts_of_months(early_values.unionByName(late_values), parsed, months), months
+        "facts", facts_of_months(early_values.unionByName(late_values), parsed, months), months, by_month=True
     )
     return first.where(~(F.col("date_id") / 100).cast("int").isin(months)).unionByName(merged)
 

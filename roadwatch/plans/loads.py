@@ -69,7 +69,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    return Warehouse(spark).overwrite("facts", common.facts(spark, data_dir))
+    return Warehouse(spark).overwrite("facts", common.facts(spark, data_dir, by_month=True), by_month=True)
 
 
 @common.job
@@ -78,7 +78,9 @@ def load_facts_unbounded_append(spark: SparkSession, data_dir: str) -> DataFrame
     facts table by column name.  Returns the rows of this run."""
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    return Warehouse(spark).append("facts", common.facts(spark, data_dir, max_gap_seconds=None))
+    return Warehouse(spark).append(
+        "facts", common.facts(spark, data_dir, max_gap_seconds=None, by_month=True), by_month=True
+    )
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -91,7 +93,7 @@ def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     common.write_line_quarantine(spark, data_dir)
     return {
         "weathers": weathers,
-        "facts": wh.overwrite("facts", common.facts(spark, data_dir)),
+        "facts": wh.overwrite("facts", common.facts(spark, data_dir, by_month=True), by_month=True),
         "dates": load_dates_dim(spark),
         "vehicle_types": load_vehicle_types_dim(spark),
         "authorities": load_authorities_dim(spark, data_dir),

@@ -38,7 +38,7 @@ def _own_warehouse(spark: SparkSession) -> Warehouse:
 def store_version(warehouse: Warehouse, values: DataFrame, lines: DataFrame, months: Sequence[int]) -> int:
     """Stores the facts with the given months computed anew and returns the
     version's number.  ``values`` and ``lines`` are as in ``facts_of_months``."""
-    warehouse.overwrite_partitions("facts", facts_of_months(values, lines, list(months)), months)
+    warehouse.overwrite_partitions("facts", facts_of_months(values, lines, list(months)), months, by_month=True)
     return warehouse.versions("facts")[-1]
 
 
@@ -67,7 +67,7 @@ def facts_change_feed(
     start, end = (int(moment.timestamp() * 1_000_000) for moment in withdrawn)
     at = F.unix_micros("received_at")
     states = {"early": _received_by(copied), "faulty": (at >= start) & (at < end)}
-    values = materialize(slot_values(common.valid_counts(spark, data_dir).withColumns(states), *states))
+    values = materialize(slot_values(common.counts_by_hour(spark, data_dir).withColumns(states), *states))
     lines = common.parsed_log(spark, data_dir).where("reason is null").withColumn("early", _received_by(copied))
     warehouse = _own_warehouse(spark)
 
@@ -87,7 +87,7 @@ def warehouse_expire_versions(
     Lists all versions with what can still be read of them."""
     # The first load that a row is part of.
     first = F.coalesce(*(F.when(F.lit(True) if moment is None else _received_by(moment), n) for n, moment in enumerate(loads)))
-    values = materialize(slot_values(common.valid_counts(spark, data_dir).withColumn("load", first), "load"))
+    values = materialize(slot_values(common.counts_by_hour(spark, data_dir).withColumn("load", first), "load"))
     lines = common.parsed_log(spark, data_dir).where("reason is null").withColumn("load", first)
     warehouse = _own_warehouse(spark)
     stored = []

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadwatch.operators.merge import facts_of_months
 from roadwatch.plans import comparisons, completion, inputs, quality
-from roadwatch.schemas import MEASURES
+from roadwatch.schemas import FACT_COLUMNS, MEASURES
 from roadwatch.sources import tables
+from roadwatch.sources.warehouse import Warehouse
 
 N_ROWS = 6000
 
@@ -72,3 +75,24 @@ def test_chosen_columns_of_distinct_rows(spark, tmp_path):
 def test_completing_days_shuffles_the_counts_once(spark, counts_folder):
     # One shuffle by day, and one for the sums of each hour of the day.
     assert plan(completion.complete_count_days(spark, counts_folder), "executedPlan").count("Exchange hashpartitioning") == 2
+
+
+def test_facts_are_unfolded_after_the_shuffle_by_month(spark):
+    hour = [("A1", 1_100_000_000, *([1, 2] for _ in MEASURES))]
+    values = spark.createDataFrame(hour, f"authority string, t bigint, {', '.join(f'{m} array<int>' for m in MEASURES)}")
+    lines = spark.createDataFrame([(1, "A1", 1_100_000_000, "Fine")], "line_no bigint, authority string, t bigint, weather string")
+    facts = facts_of_months(values, lines, [200411])
+    assert facts.count() == 2 * len(MEASURES)
+    top = plan(facts, "optimizedPlan")
+    assert top.index("Generate inline") < top.index("RebalancePartitions")
+
+
+def test_storing_facts_sorts_no_rows_and_leaves_the_setting(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, save = spark.conf.get(setting, None), DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *args: (seen.append(int(spark.conf.get(setting))), save(*args)))
+    facts = spark.range(60).selectExpr("'A1' a", "1 w", "20040001 + 100 * (1 + id % 12) d", "7 h", "1 v", "id c").toDF(*FACT_COLUMNS)
+    stored = Warehouse(spark, "unsorted", root=str(tmp_path / "store")).overwrite("facts", facts)
+    assert stored.count() == 60
+    assert seen[0] > 0
+    assert spark.conf.get(setting, None) == before
