@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.keys import date_key
+from roadwatch.functions.keys import date_key, java_string_hash, month_of
 from roadwatch.operators.counts import explode_slot_values, slot_type_sums, slot_values
-from roadwatch.operators.temporal import NEAREST_LIMIT_SECONDS, match_nearest
-from roadwatch.schemas import FACT_COLUMNS
+from roadwatch.operators.temporal import NEAREST_LIMIT_SECONDS, in_months_near, match_nearest, nearest_in_month, together_by_month
+from roadwatch.schemas import FACT_COLUMNS, MEASURES
 
 
 def _date_id(t: Column) -> Column:
@@ -36,15 +36,36 @@ def fact_rows(joined: DataFrame, by_month: bool = False) -> DataFrame:
     if by_month:
         month = (_date_id(F.col("t")) / 100).cast("int")
         joined = joined.withColumn("month", month).hint("rebalance", "month")
-    long = explode_slot_values(joined, ["authority", "t", "weather_id"])
-    return long.select(
-        F.col("authority").alias("local_authority_ons_code"),
-        F.col("weather_id").cast("int").alias("weather_id"),
-        _date_id(F.col("t")).alias("date_id"),
-        _hour(F.col("t")).alias("hour"),
-        F.col("vehicle_type_id").cast("int").alias("vehicle_type_id"),
-        F.col("count").cast("int").alias("count"),
-    ).select(*FACT_COLUMNS)
+    ids = {
+        "local_authority_ons_code": F.col("authority"),
+        "weather_id": F.col("weather_id").cast("int"),
+        "date_id": _date_id(F.col("t")),
+        "hour": _hour(F.col("t")),
+    }
+    hours = joined.select(*(value.alias(name) for name, value in ids.items()), *MEASURES)
+    return explode_slot_values(hours, list(ids)).select(*FACT_COLUMNS)
+
+
+def facts_by_month(counts: DataFrame, lines: DataFrame, tasks: int) -> DataFrame:
+    """Facts from valid count rows and valid log lines, those of a month
+    together in a few of ``tasks`` tasks, as the stored table wants them.
+
+    Rows and lines are shuffled once, by month.  Everything else happens within
+    the month: the rows of an authority-hour are folded, its first line is its
+    report, and the hour takes the nearest report.
+    """
+    measures = [F.col(m) for m in MEASURES]
+    rows = counts.select("authority", "t", month_of(F.col("t")).alias("month"), *measures)
+    reports = in_months_near(lines.select("authority", "t", F.struct("line_no", "weather").alias("line")))
+    together = together_by_month(rows.unionByName(reports, allowMissingColumns=True), tasks)
+    keys = ["month", "share", "authority"]
+    hours = together.groupBy(*keys, "t").agg(
+        F.collect_set(F.when(F.col("line").isNull(), F.struct(*measures))).alias("rows"), F.min("line").alias("line")
+    )
+    report = F.struct("t", java_string_hash("line.weather").alias("weather_id"))
+    matched = nearest_in_month(hours.select(*keys, "t", "rows", F.when(F.col("line").isNotNull(), report).alias("report")), keys)
+    values = [F.array_distinct(f"rows.{m}").alias(m) for m in MEASURES]
+    return fact_rows(matched.where("nearest IS NOT NULL").select("authority", "t", "nearest.weather_id", *values))
 
 
 def fact_sums(joined: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.config import materialize
+from roadwatch.functions.keys import month_of
 from roadwatch.operators.ordering import in_ranges, with_total_before
 
 HOUR = 3600
@@ -30,6 +31,8 @@ DAY = 86400
 DEFAULT_BIN_SECONDS = 7 * DAY
 NEAREST_LIMIT_SECONDS = 48 * HOUR
 CLOSEST_LIMIT_SECONDS = 5 * DAY
+#: A calendar of some decades has a few hundred months; with more tasks than this, several share a month.
+TASKS_BY_MONTH = 100
 
 
 def asof_neighbours(
@@ -236,6 +239,42 @@ def match_nearest(
     return out
 
 
+def months_near(t: Column) -> list[Column]:
+    """The one or two months with hours within the distance limit of a report,
+    as two columns: the limit is far shorter than a month."""
+    return [month_of(t - NEAREST_LIMIT_SECONDS), month_of(t + NEAREST_LIMIT_SECONDS)]
+
+
+def in_months_near(reports: DataFrame) -> DataFrame:
+    """Each report once in every month with hours that it can match, as
+    ``month``.  Then all that an hour can match lies in the hour's own month."""
+    return reports.withColumn("month", F.explode(F.array_distinct(F.array(*months_near(F.col("t"))))))
+
+
+def together_by_month(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` shuffled over ``tasks`` tasks by ``month``, and with many tasks
+    also by a ``share`` of the authorities, as one month is then too much."""
+    share = F.pmod(F.xxhash64("authority"), F.lit(tasks // TASKS_BY_MONTH + 1))
+    return rows.withColumn("share", share).repartition(tasks, "month", "share")
+
+
+def nearest_in_month(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds to every row the report of its ``keys`` nearest to its time ``t``,
+    as ``nearest``: ties go to the later one, and it is null unless the distance
+    is under the limit.  ``report``, a struct with the time ``t``, is null in
+    rows that bring none.  With the month among the keys and the reports from
+    ``in_months_near``, one sort within the month finds both neighbours."""
+    window = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)} ORDER BY t, report IS NULL)"
+    found = moments.select(
+        "*", F.coalesce("report", F.expr(f"lag(report) {window}")).alias("_prev"), F.expr(f"lead(report) {window}").alias("_next")
+    )
+    t = F.col("t")
+    later = F.col("_prev").isNull() | (F.col("_next.t") - t <= t - F.col("_prev.t"))
+    chosen = found.withColumn("nearest", F.when(later & F.col("_next").isNotNull(), F.col("_next")).otherwise(F.col("_prev")))
+    near = F.abs(t - F.col("nearest.t")) < NEAREST_LIMIT_SECONDS
+    return chosen.withColumn("nearest", F.when(near, F.col("nearest"))).drop("_prev", "_next")
+
+
 def classify_nearest(
     slots: DataFrame,
     reports: DataFrame,

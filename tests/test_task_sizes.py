@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadwatch.operators.merge import facts_of_months
-from roadwatch.plans import comparisons, completion, inputs, quality
+from roadwatch.plans import common, comparisons, completion, inputs, quality
 from roadwatch.schemas import FACT_COLUMNS, MEASURES
 from roadwatch.sources import tables
 from roadwatch.sources.warehouse import Warehouse
@@ -33,6 +33,7 @@ def counts_folder(spark, tmp_path_factory) -> str:
         (F.col("id") % 24).cast("int").alias("hour"),
         *(F.col("id").cast("int").alias(name) for name in MEASURES),
         F.lit("N").alias("direction_of_travel"),
+        F.lit("A1").alias("road_name"),
         F.lit("Scotland").alias("shard"),
         F.timestamp_seconds(F.lit(1_200_000_000)).alias("received_at"),
     ).write.parquet(f"{folder}/traffic_counts.parquet")
@@ -77,6 +78,21 @@ def test_completing_days_shuffles_the_counts_once(spark, counts_folder):
     assert plan(completion.complete_count_days(spark, counts_folder), "executedPlan").count("Exchange hashpartitioning") == 2
 
 
+@pytest.fixture(scope="module")
+def logged_folder(spark, counts_folder) -> str:
+    """The count rows with a few made-up weather lines."""
+    text = "Report 1 filed for A1 on 2/1/2005 at 04:30 ; station observer noted conditions as: Clear"
+    lines = spark.createDataFrame([(n, text) for n in range(3)], "line_no bigint, value string")
+    lines.withColumn("received_at", F.timestamp_seconds(F.lit(1_200_000_000))).write.parquet(f"{counts_folder}/weather_log.parquet")
+    return counts_folder
+
+
+def test_facts_for_storing_shuffle_the_counts_once(spark, logged_folder):
+    facts = common.facts(spark, logged_folder, by_month=True)
+    assert plan(facts, "executedPlan").count("Exchange") == 1
+    assert facts.exceptAll(common.facts(spark, logged_folder)).isEmpty() and facts.count() == common.facts(spark, logged_folder).count() > 0
+
+
 def test_facts_are_unfolded_after_the_shuffle_by_month(spark):
     hour = [("A1", 1_100_000_000, *([1, 2] for _ in MEASURES))]
     values = spark.createDataFrame(hour, f"authority string, t bigint, {', '.join(f'{m} array<int>' for m in MEASURES)}")
