@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.functions.keys import row_key
+from roadwatch.functions.keys import month_of, row_key
 from roadwatch.operators.counts import prepare_count_rows, valid_count_rows
-from roadwatch.operators.temporal import match_nearest
+from roadwatch.operators.temporal import in_months_near, nearest_in_month, together_by_month
 from roadwatch.plans import common
-from roadwatch.sources.tables import gathered, read_source
+from roadwatch.sources.tables import gathered, read_source, tasks_for
 
 
 def distinct_counts(spark: SparkSession, data_dir: str, *columns: str, by: Sequence[str] = ("count_point_id",)) -> DataFrame:
@@ -47,15 +47,19 @@ def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     others is then the site hour's sum less the weather's own, so rows are
     never paired.
     """
-    reports = common.reports(spark, data_dir)
-    matched = match_nearest(common.slots(spark, data_dir), reports, payload=["weather"]).select(
-        "authority", "t", folded_label(F.col("report.weather")).alias("weather")
-    )
     site = ["count_point_id", "direction_of_travel", "hour"]
-    used = ["authority", "t", "direction_of_travel", "hour", "all_motor_vehicles"]
+    raw = read_source(spark, data_dir, "traffic_counts")
+    tasks = tasks_for(raw)
+    rows = valid_count_rows(raw.withColumn("row_key", row_key(*raw.columns))).select(
+        "authority", "t", month_of(F.col("t")).alias("month"), *site, "all_motor_vehicles", "row_key"
+    )
+    report = F.struct("t", folded_label(F.col("weather")).alias("weather")).alias("report")
+    reports = in_months_near(common.reports(spark, data_dir).select("authority", "t", report))
+    together = together_by_month(rows.unionByName(reports, allowMissingColumns=True), tasks).distinct()
+    matched = nearest_in_month(together, ["month", "share", "authority"]).where("report IS NULL AND nearest IS NOT NULL")
     sums = (
-        distinct_counts(spark, data_dir, *used, by=("authority", "t"))
-        .join(matched, ["authority", "t"])
+        matched.select(*site, "nearest.weather", "all_motor_vehicles")
+        .repartition(tasks, *site)
         .groupBy(*site, "weather")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("all_motor_vehicles").alias("traffic"))
     )

@@ -93,6 +93,12 @@ def test_facts_for_storing_shuffle_the_counts_once(spark, logged_folder):
     assert facts.exceptAll(common.facts(spark, logged_folder)).isEmpty() and facts.count() == common.facts(spark, logged_folder).count() > 0
 
 
+def test_weather_effect_shuffles_the_counts_by_month_and_by_site(spark, logged_folder):
+    # The third shuffle takes one row per weather and task.
+    found = comparisons.weather_effect_on_traffic(spark, logged_folder)
+    assert plan(found, "executedPlan").count("Exchange hashpartitioning") == 3
+
+
 def test_facts_are_unfolded_after_the_shuffle_by_month(spark):
     hour = [("A1", 1_100_000_000, *([1, 2] for _ in MEASURES))]
     values = spark.createDataFrame(hour, f"authority string, t bigint, {', '.join(f'{m} array<int>' for m in MEASURES)}")
