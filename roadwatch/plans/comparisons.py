@@ -19,7 +19,7 @@ from roadwatch.plans import common
 from roadwatch.sources.tables import gathered, read_source, tasks_for
 
 
-def distinct_counts(spark: SparkSession, data_dir: str, *columns: str, by: Sequence[str] = ("count_point_id",)) -> DataFrame:
+def distinct_counts(spark: SparkSession, data_dir: str, *columns: str | Column, by: Sequence[str] = ("count_point_id",)) -> DataFrame:
     """Valid count rows; a row delivered several times counts once.  With
     ``columns``, the rows have only their site and these, and only these are
     shuffled, with a key for the whole row; those with equal ``by`` share a
@@ -79,8 +79,9 @@ def weather_effect_on_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_class(road_name: Column) -> Column:
     """``M``, ``A`` or ``B`` for numbered roads of these classes, else ``U``."""
-    letter = F.upper(F.regexp_extract(F.coalesce(road_name, F.lit("")), r"^ *([MABmab])[0-9]", 1))
-    return F.when(letter == "", "U").otherwise(letter)
+    name = F.ltrim(road_name)
+    letter = F.upper(F.substring(name, 1, 1))
+    return F.when(letter.isin("M", "A", "B") & F.substring(name, 2, 1).between("0", "9"), letter).otherwise("U")
 
 
 @common.job
@@ -89,10 +90,10 @@ def like_for_like_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame
     compared with the one before over the points counted in both, and the
     ratios are multiplied up over unbroken runs of years, from 100."""
     point = ["count_point_id", "direction_of_travel", "hour", "road_class"]
+    kind = road_class(F.col("road_name")).alias("road_class")
+    year = F.year(F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))).alias("year")
     flows = (
-        distinct_counts(spark, data_dir, "road_name", "t", "direction_of_travel", "hour", "all_motor_vehicles")
-        .withColumn("road_class", road_class(F.col("road_name")))
-        .withColumn("year", F.year(F.date_from_unix_date(F.floor(F.col("t") / 86400).cast("int"))))
+        distinct_counts(spark, data_dir, kind, year, "direction_of_travel", "hour", "all_motor_vehicles")
         .groupBy(*point, "year")
         .agg(F.avg("all_motor_vehicles").alias("flow"))
     )

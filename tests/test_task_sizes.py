@@ -99,6 +99,13 @@ def test_weather_effect_shuffles_the_counts_by_month_and_by_site(spark, logged_f
     assert plan(found, "executedPlan").count("Exchange hashpartitioning") == 3
 
 
+def test_traffic_index_shuffles_road_classes_not_names(spark, counts_folder):
+    found = comparisons.like_for_like_traffic_index(spark, counts_folder)
+    assert "road_name" not in plan(found, "optimizedPlan").split("Repartition")[0]
+    shuffled = plan(found, "optimizedPlan").split("RepartitionByExpression")[1].splitlines()[1]
+    assert "road_class" in shuffled
+
+
 def test_facts_are_unfolded_after_the_shuffle_by_month(spark):
     hour = [("A1", 1_100_000_000, *([1, 2] for _ in MEASURES))]
     values = spark.createDataFrame(hour, f"authority string, t bigint, {', '.join(f'{m} array<int>' for m in MEASURES)}")
