@@ -7,28 +7,30 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import materialize
-from roadwatch.operators.merge import unsupported_facts
+from roadwatch.operators.facts import facts_by_month
+from roadwatch.operators.merge import rows_of_months, touched_months
 from roadwatch.plans import common
 from roadwatch.plans.loads import load_facts
+from roadwatch.sources.tables import read_source, tasks_for
 from roadwatch.sources.warehouse import Warehouse
 
 DELIVERY = (datetime(2010, 4, 1, tzinfo=timezone.utc), datetime(2010, 7, 1, tzinfo=timezone.utc))
 
 
-def withdraw_counts(warehouse: Warehouse, facts: DataFrame, withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+def withdraw_counts(
+    warehouse: Warehouse, facts: DataFrame, withdrawn: DataFrame, remaining: DataFrame, lines: DataFrame, tasks: int
+) -> DataFrame:
     """Removes from the stored ``facts`` those that only ``withdrawn`` count
-    rows gave, and returns the table after that.  Only the months that lose
-    facts are written again."""
-    month = (F.col("date_id") / 100).cast("int")
-    gone = materialize(unsupported_facts(withdrawn, remaining))
-    # At most one row per calendar month.
-    months = [row.month for row in gone.select(month.alias("month")).distinct().collect()]
+    rows gave, and returns the table after that.  The months of these rows are
+    computed again from the ``remaining`` ones and the log ``lines``; the others
+    are not touched."""
+    months = touched_months(withdrawn, lines.limit(0))
     if not months:
         return facts
-    kept = facts.where(month.isin(months)).join(gone, gone.columns, "left_anti")
-    rewritten = warehouse.overwrite_partitions("facts", kept, months)
-    return facts.where(~month.isin(months)).unionByName(rewritten)
+    rewritten = warehouse.overwrite_partitions(
+        "facts", facts_by_month(*rows_of_months(remaining, lines, months), tasks), months, by_month=True
+    )
+    return facts.where(~(F.col("date_id") / 100).cast("int").isin(months)).unionByName(rewritten)
 
 
 @common.job
@@ -42,4 +44,6 @@ def facts_withdraw_delivery(
     counts = common.count_rows(spark, data_dir).where(F.col("valid"))
     at = F.unix_micros("received_at")
     faulty = (at >= int(start.timestamp() * 1_000_000)) & (at < int(end.timestamp() * 1_000_000))
-    return withdraw_counts(Warehouse(spark), facts, counts.where(faulty), counts.where(~faulty))
+    tasks = tasks_for(read_source(spark, data_dir, "traffic_counts"))
+    lines = common.valid_lines(spark, data_dir)
+    return withdraw_counts(Warehouse(spark), facts, counts.where(faulty), counts.where(~faulty), lines, tasks)
