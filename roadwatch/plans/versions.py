@@ -14,12 +14,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import materialize, scratch_path
-from roadwatch.operators.counts import slot_values
-from roadwatch.operators.merge import facts_of_months, touched_months
+from roadwatch.config import scratch_path
+from roadwatch.operators.facts import facts_by_month
+from roadwatch.operators.merge import rows_of_months, touched_months
 from roadwatch.plans import common
 from roadwatch.plans.withdrawals import DELIVERY
 from roadwatch.schemas import FACT_COLUMNS, WAREHOUSE_TABLES
+from roadwatch.sources.tables import tasks_for
 from roadwatch.sources.warehouse import Warehouse
 
 COPY_DATE = datetime(2012, 1, 1, tzinfo=timezone.utc)
@@ -35,10 +36,11 @@ def _own_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, "traffic_versions", root=scratch_path(spark, f"versions-{uuid.uuid4().hex}"))
 
 
-def store_version(warehouse: Warehouse, values: DataFrame, lines: DataFrame, months: Sequence[int]) -> int:
-    """Stores the facts with the given months computed anew and returns the
-    version's number.  ``values`` and ``lines`` are as in ``facts_of_months``."""
-    warehouse.overwrite_partitions("facts", facts_of_months(values, lines, list(months)), months, by_month=True)
+def store_version(warehouse: Warehouse, counts: DataFrame, lines: DataFrame, months: Sequence[int], tasks: int) -> int:
+    """Stores the facts with the given months computed anew, from all valid
+    ``counts`` and log ``lines`` of the version, and returns its number."""
+    facts = facts_by_month(*rows_of_months(counts, lines, months), tasks)
+    warehouse.overwrite_partitions("facts", facts, months, by_month=True)
     return warehouse.versions("facts")[-1]
 
 
@@ -67,14 +69,15 @@ def facts_change_feed(
     start, end = (int(moment.timestamp() * 1_000_000) for moment in withdrawn)
     at = F.unix_micros("received_at")
     states = {"early": _received_by(copied), "faulty": (at >= start) & (at < end)}
-    values = materialize(slot_values(common.counts_by_hour(spark, data_dir).withColumns(states), *states))
+    counts = common.received_counts(spark, data_dir).withColumns(states)
+    tasks = tasks_for(counts)
     lines = common.parsed_log(spark, data_dir).where("reason is null").withColumn("early", _received_by(copied))
     warehouse = _own_warehouse(spark)
 
-    early_values, early_lines = values.where("early"), lines.where("early")
-    old = store_version(warehouse, early_values, early_lines, touched_months(early_values, early_lines))
-    touched = touched_months(values.where("early = faulty"), lines.where("not early"))
-    new = store_version(warehouse, values.where("not faulty"), lines, touched)
+    early_counts, early_lines = counts.where("early"), lines.where("early")
+    old = store_version(warehouse, early_counts, early_lines, touched_months(early_counts, early_lines), tasks)
+    touched = touched_months(counts.where("early = faulty"), lines.where("not early"))
+    new = store_version(warehouse, counts.where("not faulty"), lines, touched, tasks)
     return changes(warehouse, old, new)
 
 
@@ -87,14 +90,15 @@ def warehouse_expire_versions(
     Lists all versions with what can still be read of them."""
     # The first load that a row is part of.
     first = F.coalesce(*(F.when(F.lit(True) if moment is None else _received_by(moment), n) for n, moment in enumerate(loads)))
-    values = materialize(slot_values(common.counts_by_hour(spark, data_dir).withColumn("load", first), "load"))
+    counts = common.received_counts(spark, data_dir).withColumn("load", first)
+    tasks = tasks_for(counts)
     lines = common.parsed_log(spark, data_dir).where("reason is null").withColumn("load", first)
     warehouse = _own_warehouse(spark)
     stored = []
     for n in range(len(loads)):
         so_far, new = F.col("load") <= n, F.col("load") == n
-        months = touched_months(values.where(new), lines.where(new))
-        stored.append(store_version(warehouse, values.where(so_far), lines.where(so_far), months))
+        months = touched_months(counts.where(new), lines.where(new))
+        stored.append(store_version(warehouse, counts.where(so_far), lines.where(so_far), months, tasks))
     warehouse.expire("facts", keep)
     kept = set(warehouse.versions("facts"))
     rows = spark.createDataFrame([], WAREHOUSE_TABLES["facts"]).withColumn("version", F.lit(0))
