@@ -7,15 +7,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.config import materialize
 from roadwatch.functions.keys import epoch_seconds_to_ts
-from roadwatch.operators.counts import count_slots, slot_values
-from roadwatch.operators.facts import build_facts
-from roadwatch.operators.merge import facts_of_months, touched_months
+from roadwatch.operators.counts import count_slots
+from roadwatch.operators.facts import facts_by_month
+from roadwatch.operators.merge import rows_of_months, touched_months
 from roadwatch.operators.reports import dedupe_reports
 from roadwatch.operators.temporal import match_nearest
 from roadwatch.plans import common
 from roadwatch.plans.loads import load_weathers_dim
+from roadwatch.sources.tables import tasks_for
 from roadwatch.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2012, 1, 1, tzinfo=timezone.utc)
@@ -34,20 +34,18 @@ def facts_incremental_merge(
     touch.  The merged table equals a full load over all rows."""
     wh = Warehouse(spark)
     late = F.col("received_at") > _cutoff_column(cutoff)
-    counts = common.counts_by_hour(spark, data_dir)
+    counts = common.received_counts(spark, data_dir)
+    tasks = tasks_for(counts)
     parsed = common.parsed_log(spark, data_dir).where(F.col("reason").isNull())
 
     load_weathers_dim(spark, data_dir)
     common.write_count_quarantine(spark, data_dir)
     common.write_line_quarantine(spark, data_dir)
-    early_values = materialize(slot_values(counts.where(~late)))
-    early_facts = build_facts(None, dedupe_reports(parsed.where(~late)), values=early_values, by_month=True)
-    first = wh.overwrite("facts", early_facts, by_month=True)
+    first = wh.overwrite("facts", facts_by_month(counts.where(~late), parsed.where(~late), tasks), by_month=True)
 
-    late_values = materialize(slot_values(counts.where(late)))
-    months = touched_months(late_values, parsed.where(late))
+    months = touched_months(counts.where(late), parsed.where(late))
     merged = wh.overwrite_partitions(
-        "facts", facts_of_months(early_values.unionByName(late_values), parsed, months), months, by_month=True
+        "facts", facts_by_month(*rows_of_months(counts, parsed, months), tasks), months, by_month=True
     )
     return first.where(~(F.col("date_id") / 100).cast("int").isin(months)).unionByName(merged)
 
