@@ -24,16 +24,20 @@ def level_breaks(values: np.ndarray, penalty: float, shortest: int = 2) -> list[
         return []
     centred = values - np.mean(values)
     sums, squares = (np.concatenate([[0.0], np.cumsum(part)]) for part in (centred, centred**2))
+    if count < 2 * shortest or squares[count] <= penalty:
+        return []
     # What is left from each position on: its cost, its breaks, and where the next span begins.
     cost, breaks, following = np.full(count + 1, np.inf), np.zeros(count + 1, int), np.full(count + 1, count)
     cost[count], breaks[count] = -penalty, -1
+    lengths = np.arange(count + 1)
     for start in range(count - shortest, -1, -1):
-        stops = np.append(np.arange(start + shortest, count - shortest + 1), count)
-        spread = squares[stops] - squares[start] - (sums[stops] - sums[start]) ** 2 / (stops - start)
-        total = np.maximum(spread, 0) + penalty + cost[stops]
-        cheap = stops[total <= total.min() + SAME_COST]
-        best = cheap[np.argmin(breaks[cheap])]
-        cost[start], breaks[start], following[start] = total[stops == best][0], breaks[best] + 1, best
+        # Stops too close to the end cost infinitely much, as no span can begin there.
+        first = start + shortest
+        spread = squares[first:] - squares[start] - (sums[first:] - sums[start]) ** 2 / lengths[shortest : count - start + 1]
+        total = np.maximum(spread, 0) + penalty + cost[first:]
+        cheap = (total <= total.min() + SAME_COST).nonzero()[0]
+        best = cheap[0] if len(cheap) == 1 else cheap[np.argmin(breaks[first + cheap])]
+        cost[start], breaks[start], following[start] = total[best], breaks[first + best] + 1, first + best
     found, at = [], following[0]
     while at < count:
         found.append(int(at))
