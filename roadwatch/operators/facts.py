@@ -59,7 +59,8 @@ def facts_by_month(counts: DataFrame, lines: DataFrame, tasks: int) -> DataFrame
     reports = in_months_near(lines.select("authority", "t", F.struct("line_no", "weather").alias("line")))
     together = together_by_month(rows.unionByName(reports, allowMissingColumns=True), tasks)
     keys = ["month", "share", "authority"]
-    hours = together.groupBy(*keys, "t").agg(
+    # The time comes first, as the rows are sorted for this and it tells them apart soonest.
+    hours = together.groupBy("t", *keys).agg(
         F.collect_set(F.when(F.col("line").isNull(), F.struct(*measures))).alias("rows"), F.min("line").alias("line")
     )
     report = F.struct("t", java_string_hash("line.weather").alias("weather_id"))

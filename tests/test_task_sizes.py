@@ -93,6 +93,11 @@ def test_facts_for_storing_shuffle_the_counts_once(spark, logged_folder):
     assert facts.exceptAll(common.facts(spark, logged_folder)).isEmpty() and facts.count() == common.facts(spark, logged_folder).count() > 0
 
 
+def test_hours_are_told_apart_by_time_first(spark, logged_folder):
+    # Folding sorts the rows by these keys; the months and authorities of a task hardly differ.
+    assert "ObjectHashAggregate(keys=[t#" in plan(common.facts(spark, logged_folder, by_month=True), "executedPlan")
+
+
 def test_weather_effect_shuffles_the_counts_by_month_and_by_site(spark, logged_folder):
     # The third shuffle takes one row per weather and task.
     found = comparisons.weather_effect_on_traffic(spark, logged_folder)
