@@ -11,14 +11,21 @@ orphan reports), and a fact counts once per matching authority row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.config import materialize
 from roadwatch.operators.joins import broadcast_if_small
 from roadwatch.schemas import MOTOR_TOTAL_TYPE_ID, VEHICLE_TYPES
 
+#: What the headline analyses sum the facts by.
+DECADE_HOUR_KEYS = ("year", "hour")
+WEATHER_KEYS = ("weather_id", "vehicle_type_id")
+REGION_YEAR_KEYS = ("region_name", "year", "vehicle_type_id")
+
+
 @dataclass
 class Star:
     """The warehouse tables as DataFrames."""
@@ -28,6 +35,8 @@ class Star:
     dates: DataFrame
     vehicle_types: DataFrame
     weathers: DataFrame
+    #: Sums that :meth:`summed` has taken already, by their keys.
+    taken: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def facts_with_authority(self) -> DataFrame:
         auth = broadcast_if_small(
@@ -40,12 +49,40 @@ class Star:
     def of_types(self, types: Sequence[int] | None) -> Star:
         """The same warehouse with only the facts of the given vehicle types
         (all with None)."""
-        return self if types is None else replace(self, facts=self.facts.where(F.col("vehicle_type_id").isin(list(types))))
+        if types is None:
+            return self
+        return replace(self, facts=self.facts.where(F.col("vehicle_type_id").isin(list(types))), taken={})
 
     def with_dates(self, df: DataFrame) -> DataFrame:
         dates = F.broadcast(self.dates.select(F.col("id").alias("date_id"), "year", "month", "day"))
         return df.join(dates, "date_id")
 
+    def sums(self, *keys: str) -> DataFrame:
+        """``total_count``, the sum of count, by the given columns of the facts,
+        their authorities and, if ``year`` is one of them, the calendar."""
+        if keys in self.taken:
+            return self.taken[keys]
+        facts = self.facts_with_authority()
+        rows = self.with_dates(facts) if "year" in keys else facts
+        return rows.groupBy(*keys).agg(F.sum("count").cast("long").alias("total_count"))
+
+    def summed(self, *key_sets: tuple[str, ...]) -> Star:
+        """The same warehouse with the sums by each of ``key_sets`` taken in one
+        pass over the facts, for several analyses that need them.  The calendar
+        has to hold each day once."""
+        dates = F.broadcast(self.dates.select(F.col("id").alias("date_id"), "year"))
+        columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+        # The set a sum belongs to: a bit for every column that is not one of its keys.
+        number = {keys: sum(1 << n for n, column in enumerate(reversed(columns)) if column not in keys) for keys in key_sets}
+        sums = materialize(
+            self.facts_with_authority()
+            .join(dates, "date_id", "left")
+            .groupingSets([[F.col(key) for key in keys] for keys in key_sets], *columns)
+            .agg(F.sum("count").cast("long").alias("total_count"), F.grouping_id().alias("_set"))
+        )
+        taken = {keys: sums.where(F.col("_set") == number[keys]).select(*keys, "total_count") for keys in key_sets}
+        return replace(self, taken={keys: rows.where("year IS NOT NULL") if "year" in keys else rows for keys, rows in taken.items()})
+
     def type_names(self) -> DataFrame:
         return F.broadcast(
             self.vehicle_types.select(
@@ -57,12 +94,11 @@ class Star:
 def traffic_by_decade_hour(star: Star, as_index: bool = False) -> DataFrame:
     """Sum of count by decade and hour over all vehicle types.  The decade
     is ``floor(year / 10) * 10``, or ``floor(year / 10)`` with ``as_index``."""
-    df = star.with_dates(star.facts_with_authority())
     decade = F.floor(F.col("year") / 10).cast("long")
     name = "decade_index" if as_index else "decade"
     if not as_index:
         decade = decade * 10
-    return df.groupBy(decade.alias(name), "hour").agg(F.sum("count").cast("long").alias("total_count"))
+    return star.sums(*DECADE_HOUR_KEYS).groupBy(decade.alias(name), "hour").agg(F.sum("total_count").cast("long").alias("total_count"))
 
 
 def vehicle_type_totals(star: Star) -> DataFrame:
@@ -78,8 +114,8 @@ def weather_share(star: Star, by_region: bool = False) -> DataFrame:
     with ``by_region``), a fraction from 0 to 1; null when the total is 0.
     Sums are taken first; the per-type total is a window over that small
     aggregate, and labels are attached last."""
-    keys = (["region_name"] if by_region else []) + ["weather_id", "vehicle_type_id"]
-    sums = star.facts_with_authority().groupBy(*keys).agg(F.sum("count").cast("long").alias("_sum"))
+    keys = (["region_name"] if by_region else []) + [*WEATHER_KEYS]
+    sums = star.sums(*keys).withColumnRenamed("total_count", "_sum")
     total = F.sum("_sum").over(Window.partitionBy(*keys[:-2], "vehicle_type_id"))
     shares = sums.select(*keys, F.try_divide(F.col("_sum").cast("double"), total.cast("double")).alias("share"))
     weathers = star.weathers.select(F.col("id").alias("weather_id"), "weather")
@@ -89,11 +125,7 @@ def weather_share(star: Star, by_region: bool = False) -> DataFrame:
 
 def traffic_by_region_year_type(star: Star) -> DataFrame:
     """Sum of count by region name, year and vehicle type."""
-    df = star.with_dates(star.facts_with_authority())
-    sums = df.groupBy("region_name", "year", "vehicle_type_id").agg(
-        F.sum("count").cast("long").alias("total_count")
-    )
-    return sums.join(star.type_names(), "vehicle_type_id").select(
+    return star.sums(*REGION_YEAR_KEYS).join(star.type_names(), "vehicle_type_id").select(
         "region_name", F.col("year").cast("int").alias("year"), "type_name", "total_count"
     )
 

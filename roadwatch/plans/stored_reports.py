@@ -33,9 +33,9 @@ def stored_star(warehouse: Warehouse) -> A.Star:
     return A.Star(**{table: warehouse.read(table) for table in WAREHOUSE_TABLES})
 
 
-def headline_analyses(star: A.Star, types: Sequence[int] = SINGLE_TYPES) -> dict[str, DataFrame]:
+def headline_analyses(star: A.Star, types: Sequence[int] | None = SINGLE_TYPES) -> dict[str, DataFrame]:
     """Traffic by decade and hour, weather shares, and traffic by region and
-    year, over the given vehicle types."""
+    year, over the given vehicle types (all with None)."""
     chosen = star.of_types(types)
     return {
         "decade_hour": A.traffic_by_decade_hour(chosen),
@@ -48,9 +48,12 @@ def headline_analyses(star: A.Star, types: Sequence[int] = SINGLE_TYPES) -> dict
 def stored_warehouse_report(spark: SparkSession, data_dir: str, types: Sequence[int] = SINGLE_TYPES) -> DataFrame:
     """Stores the warehouse, runs the headline analyses on the stored tables,
     and returns them together, named in ``analysis``.  Each is also published
-    as a temporary view ``report_<analysis>``."""
+    as a temporary view ``report_<analysis>``.  One pass over the stored facts
+    serves all three."""
+    chosen = A.Star(**store_tables(spark, data_dir)).of_types(types)
+    summed = chosen.summed(A.DECADE_HOUR_KEYS, A.WEATHER_KEYS, A.REGION_YEAR_KEYS)
     report = None
-    for name, rows in headline_analyses(A.Star(**store_tables(spark, data_dir)), types).items():
+    for name, rows in headline_analyses(summed, None).items():
         rows.createOrReplaceTempView(f"report_{name}")
         named = rows.withColumn("analysis", F.lit(name))
         one = named.select(

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadwatch.operators.star import DECADE_HOUR_KEYS, REGION_YEAR_KEYS, WEATHER_KEYS, Star
 from roadwatch.plans import analyses, comparisons, completion, matching, reference_sql, stored_reports, withdrawals
-from roadwatch.schemas import VEHICLE_TYPES
+from roadwatch.schemas import VEHICLE_TYPES, WAREHOUSE_TABLES
 from roadwatch.sources.warehouse import Warehouse
 from tests.compare import assert_same, duck
 
@@ -102,6 +103,25 @@ def test_report_on_stored_tables_equals_raw_analyses(spark, small):
     assert stored["region_year"].count() == report.where("analysis = 'region_year'").count()
 
 
+def test_report_reads_the_stored_facts_once(spark, small):
+    # What is left to do for the three analyses reads their sums, not the facts.
+    report = stored_reports.stored_warehouse_report(spark, small)
+    assert report.inputFiles() and not [file for file in report.inputFiles() if "/facts/" in file]
+
+
+def test_sums_taken_in_one_pass_equal_separate_ones(spark):
+    # Made-up facts: a day outside the calendar, an unknown authority and an empty hour; authority A is listed twice.
+    rows = [("A", 5, 20060301, 7, 1, 10), ("A", 6, 20500101, 8, 1, 20), ("X", 5, 20060301, 7, 1, 40), ("B", None, 20110301, None, 3, 80)]
+    regions = [("A", "a", "r1", "North"), ("A", "a", "r2", "South"), ("B", "b", "r1", "North")]
+    made = {"facts": rows, "authorities": regions, "dates": [(20060301, 2006, 3, 1), (20110301, 2011, 3, 1)]}
+    made |= {"vehicle_types": VEHICLE_TYPES, "weathers": [(5, "Fine"), (6, "Rain")]}
+    star = Star(**{table: spark.createDataFrame(made[table], schema) for table, schema in WAREHOUSE_TABLES.items()})
+    separate = {keys: sorted(map(repr, star.sums(*keys).collect())) for keys in (DECADE_HOUR_KEYS, WEATHER_KEYS, REGION_YEAR_KEYS)}
+    summed = star.summed(*separate)
+    assert {keys: sorted(map(repr, summed.sums(*keys).collect())) for keys in separate} == separate
+    assert all(separate.values())
+
+
 def test_withdrawn_delivery_leaves_what_other_rows_give(spark, small):
     found = withdrawals.facts_withdraw_delivery(spark, small)
     remaining = (
